@@ -163,3 +163,14 @@ def matches(c: str | Column, pattern: str) -> Column:
 def count_char(c: str | Column, ch: str) -> Column:
     c = col(c)
     return F.length(c) - F.length(F.replace(c, F.lit(ch), F.lit("")))
+
+
+# Python-side counterparts, for parsers that run inside tasks.
+_WS_CHARS = "".join(ch for ch in map(chr, range(0x10000))
+                    if ch in "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
+                    or unicodedata.category(ch) in ("Zs", "Zl", "Zp"))
+
+
+def strip_py(s: str) -> str:
+    """Python ``str`` version of :func:`strip`: remove leading and trailing WS."""
+    return s.strip(_WS_CHARS)
