@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellguard.functions import text as T
@@ -199,7 +199,12 @@ def variant_map(df: DataFrame, columns: Sequence[str], row_id: str = "row_id") -
 
     Null cells and values with an empty canonical key are skipped.
     """
-    cl = build_cells(df, columns, row_id).filter(F.col("value").isNotNull())
+    return variant_map_from_cells(build_cells(df, columns, row_id))
+
+
+def variant_map_from_cells(cl: DataFrame) -> DataFrame:
+    """The variant map from a ``cells`` table (``column, value, n``)."""
+    cl = cl.filter(F.col("value").isNotNull())
     dom = with_dominant(cl).filter(F.col("key") != "")
     return (dom.filter(F.col("value") != F.col("dominant"))
             .select("column", F.col("value").alias("variant"), "dominant",
@@ -260,12 +265,16 @@ class Staged:
     spec: TableSpec
 
 
-def stage(df: DataFrame, spec: TableSpec) -> Staged:
-    """Apply every planned rule in step order, each on the previous output."""
+def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) -> Staged:
+    """Apply every planned rule in step order, each on the previous output.
+
+    ``steps`` may leave some steps out (the streaming cleaner defers
+    ``unify_variants`` until the whole table's spellings are known).
+    """
     current = {c: c for c in spec.columns}
     after, before = {}, {}
     frame = df.select(spec.row_id, *spec.columns)
-    for step in STEP_ORDER:
+    for step in [s for s in STEP_ORDER if s in steps]:
         targets = [c for c in spec.columns if step in PLAN_BY_ROLE[spec.roles[c]]]
         if not targets:
             continue
@@ -297,7 +306,7 @@ def stage(df: DataFrame, spec: TableSpec) -> Staged:
 
 
 def clean_table(staged: Staged) -> DataFrame:
-    """``row_id`` and the cleaned columns, each phone followed by its overflow."""
+    """``row_id`` and the cleaned columns, then the overflow phone columns."""
     spec = staged.spec
     cols = [F.col(spec.row_id)]
     for c in spec.clean_columns():
@@ -306,9 +315,9 @@ def clean_table(staged: Staged) -> DataFrame:
     return staged.frame.select(*cols)
 
 
-def change_count_exprs(staged: Staged) -> list[Column]:
-    """One counting aggregate per planned (column, rule), named ``column|rule``."""
-    exprs = []
+def changed_cells(staged: Staged) -> list[tuple[str, Column]]:
+    """``(column|rule, changed?)`` per planned (column, rule) of the sequence."""
+    out = []
     for c, rule in plan(staged.spec):
         if (c, rule) not in staged.after:
             continue
@@ -317,8 +326,13 @@ def change_count_exprs(staged: Staged) -> list[Column]:
             changed = a != ""
         else:
             changed = ~F.col(staged.before[(c, rule)]).eqNullSafe(a)
-        exprs.append(F.count_if(changed).alias(f"{c}|{rule}"))
-    return exprs
+        out.append((f"{c}|{rule}", changed))
+    return out
+
+
+def change_count_exprs(staged: Staged) -> list[Column]:
+    """One counting aggregate per planned (column, rule), named ``column|rule``."""
+    return [F.count_if(changed).alias(name) for name, changed in changed_cells(staged)]
 
 
 def change_log_from_counts(counts: DataFrame, spark) -> DataFrame:
@@ -335,6 +349,34 @@ def change_log_from_counts(counts: DataFrame, spark) -> DataFrame:
             .select("column", "problem", "transformation", "cases", "rationale"))
 
 
+@dataclass
+class Observed:
+    """A staged frame that counts its changes while some action consumes it."""
+    staged: Staged
+    observation: Observation
+    names: list[str]
+
+    def counts(self) -> DataFrame:
+        """The one-row wide count table; call after the action has run."""
+        values = self.observation.get
+        spark = self.staged.frame.sparkSession
+        schema = ", ".join(f"`{n}` long" for n in self.names)
+        return spark.createDataFrame([tuple(int(values[n]) for n in self.names)], schema)
+
+
+def observed_change_counts(staged: Staged) -> Observed:
+    """Attach the change counts to the staged frame as observed metrics.
+
+    The counts are gathered by the same pass that writes the clean table, so
+    the cleaning sequence does not run a second time just to be counted.
+    """
+    entries = changed_cells(staged)
+    obs = Observation("cleaning_changes")
+    frame = staged.frame.observe(obs, *[F.count_if(ch).alias(n) for n, ch in entries])
+    staged_observed = Staged(frame, staged.after, staged.before, staged.final, staged.spec)
+    return Observed(staged_observed, obs, [n for n, _ in entries])
+
+
 def change_log(staged: Staged) -> DataFrame:
     """Cells changed per (column, rule) against the previous step's output."""
     counts = staged.frame.agg(*change_count_exprs(staged))

@@ -16,6 +16,8 @@ from cellguard.operators import consistency as J
 from cellguard.operators import detect as D
 from cellguard.operators import duplicates as U
 from cellguard.operators import profile as P
+from cellguard.session import scratch_path
+from cellguard.sources import sinks
 from cellguard.sources.tables import read_table, registry_rows
 from cellguard.spec import REGISTRY
 
@@ -189,3 +191,57 @@ def fold_accents(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_keys(spark: SparkSession, folder: str) -> DataFrame:
     rows = registry_rows(spark, folder)
     return rows.select(SPEC.row_id, *[T.canonical_key(c).alias(c) for c in SPEC.columns])
+
+
+# --------------------------------------------------------------------------
+# whole jobs
+# --------------------------------------------------------------------------
+
+def run_profile(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Profile the raw registry and write its reports under ``out``.
+
+    Writes ``findings``, ``offending_values``, ``codebook`` and
+    ``column_summary``; returns the cleaning priority read back from
+    ``priority``.  The input is read once: its ``cells`` table is written
+    first and every report is computed from that copy (the typo and catalog
+    checks read the same loaded rows).
+    """
+    rows = registry_rows(spark, folder)
+    catalog = read_table(spark, folder, "town_catalog")
+    specs = read_table(spark, folder, "column_specs")
+    sinks.write_table(C.cells(rows, SPEC.columns, SPEC.row_id), f"{out}/_cells")
+    cl = spark.read.parquet(f"{out}/_cells")
+    sinks.write_table(findings_rows(spark, cl, rows, catalog), f"{out}/findings")
+    found = spark.read.parquet(f"{out}/findings")
+    sinks.write_table(D.offending_values(D.flag_cells(cl, SPEC)), f"{out}/offending_values")
+    sinks.write_table(codebook_rows(found, specs), f"{out}/codebook")
+    sinks.write_table(P.column_summary(cl, spark, SPEC.columns), f"{out}/column_summary")
+    sinks.write_table(priority(found, specs), f"{out}/priority")
+    return spark.read.parquet(f"{out}/priority")
+
+
+def profile_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole profiling job: findings, values, codebook and summary written;
+    the cleaning priority returned."""
+    return run_profile(spark, folder, scratch_path(spark, "profile_registry"))
+
+
+def run_explore(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Overview, column summary and one frequency table per column, under ``out``.
+
+    Frequencies are written partitioned by column, one folder per column.
+    Returns the column summary read back.
+    """
+    rows = registry_rows(spark, folder)
+    sinks.write_table(C.cells(rows, SPEC.columns, SPEC.row_id), f"{out}/_cells")
+    cl = spark.read.parquet(f"{out}/_cells")
+    sinks.write_table(P.table_overview(U.duplicate_groups(rows, SPEC.columns), SPEC), f"{out}/overview")
+    sinks.write_table(P.column_summary(cl, spark, SPEC.columns), f"{out}/column_summary")
+    sinks.write_partitioned(P.value_frequencies(cl), f"{out}/frequencies", "column")
+    return spark.read.parquet(f"{out}/column_summary")
+
+
+def explore_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole exploratory job: overview, summary and frequency tables written;
+    the column summary returned."""
+    return run_explore(spark, folder, scratch_path(spark, "explore_registry"))

@@ -57,13 +57,9 @@ class TableSpec:
         return phone + self.overflow_suffix
 
     def clean_columns(self) -> tuple[str, ...]:
-        """Column order of a cleaned table: each phone is followed by its overflow."""
-        out = []
-        for c in self.columns:
-            out.append(c)
-            if self.roles.get(c) == "phone":
-                out.append(self.overflow(c))
-        return tuple(out)
+        """Column order of a cleaned table: the data columns, then one overflow
+        column per phone column."""
+        return (*self.columns, *[self.overflow(c) for c in self.phones])
 
 
 REGISTRY_COLUMNS = (
