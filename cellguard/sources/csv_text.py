@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from cellguard.functions.text import strip_py
+from cellguard.sources.frames import frame_of_rows, typed_frame
 
 
 def decode_utf8(content: bytes) -> str:
@@ -85,7 +86,7 @@ def load_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
                     out["record_no"].append(n)
                     for c, i in zip(columns, idx):
                         out[c].append(rec[i] if i is not None and i < len(rec) else "")
-            yield pd.DataFrame(out, columns=list(out))
+            yield typed_frame(out, schema)
 
     return files.select("file_id", "content").mapInPandas(parse, schema)
 
@@ -110,7 +111,7 @@ def check_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
                 ok = header_names(text) == expected
                 n = sum(1 for _ in records(text)) - 1
                 rows.append((int(fid), name, ok, max(n, 0)))
-            yield pd.DataFrame(rows, columns=["file_id", "file_name", "ok", "records"])
+            yield frame_of_rows(rows, schema)
 
     return files.select("file_id", "file_name", "content").mapInPandas(check, schema)
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import (LongType, MapType, StringType, StructField,
                                StructType)
 
 from cellguard.functions.text import strip_py
+from cellguard.sources.frames import frame_of_rows
 
 
 def decode_cp1252(body: bytes) -> str:
@@ -166,7 +167,7 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
             for pid, body in zip(pdf["page_id"], pdf["body"]):
                 for n, cells in enumerate(verbatim_records(decode_cp1252(body)), start=1):
                     rows.append((int(pid), n, cells))
-            yield pd.DataFrame(rows, columns=["page_id", "row_no", "cells"])
+            yield frame_of_rows(rows, schema)
 
     return pages.select("page_id", "body").mapInPandas(parse, schema)
 
@@ -198,7 +199,7 @@ def import_pages(pages: DataFrame) -> DataFrame:
                     continue
                 for n, cells in enumerate(recs, start=1):
                     rows.append((int(pid), name, n, cells, None))
-            yield pd.DataFrame(rows, columns=["page_id", "file_name", "row_no", "cells", "error"])
+            yield frame_of_rows(rows, schema)
 
     return pages.select("page_id", "file_name", "body").mapInPandas(parse, schema)
 
@@ -278,6 +279,6 @@ def town_catalog_from_pages(pages: DataFrame) -> DataFrame:
                 if value is None or (isinstance(value, float) and pd.isna(value)):
                     continue
                 rows.extend(catalog_pairs(html, value))
-            yield pd.DataFrame(rows, columns=["province", "town"])
+            yield frame_of_rows(rows, schema)
 
     return pages.select("province_value", "html").mapInPandas(parse, schema)

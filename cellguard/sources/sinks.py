@@ -16,10 +16,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""', "nullValue": "", "encoding": "UTF-8", "lineSep": "\n",
 }
+# On read, an unquoted empty field (a written null) comes back as null and a
+# quoted empty field as the empty string.  ``nullValue`` must then be a text
+# that no cell holds, because Spark would turn such a cell into null; a NUL
+# framed marker is used.
 CSV_READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "", "nullValue": "", "encoding": "UTF-8", "mode": "FAILFAST",
+    "emptyValue": "", "nullValue": "\u0000null\u0000", "encoding": "UTF-8", "mode": "FAILFAST",
 }
 
 

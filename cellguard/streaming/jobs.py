@@ -157,3 +157,8 @@ def stream_clean_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows cleaned as they arrive; equal to cleaning the whole table."""
     return run_stream_clean(spark, folder, scratch_path(spark, "stream_clean_registry"))
 
+
+
+def arrivals_by_day_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch form of :func:`arrivals_by_day` over the stored rows."""
+    return arrivals_by_day(spark.read.parquet(f"{folder.rstrip('/')}/school_rows.parquet"))
