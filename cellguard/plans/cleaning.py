@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellguard.operators import clean as K
+from cellguard.operators.cells import cells as build_cells
 from cellguard.sources.tables import read_table, registry_rows
 from cellguard.spec import REGISTRY
 
@@ -66,7 +67,8 @@ def clean_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    return K.change_log(K.stage(registry_rows(spark, folder), SPEC))
+    """Cells each cleaning step changed per column, counted on distinct values."""
+    return K.change_log_of(registry_rows(spark, folder), SPEC)
 
 
 def cleaning_rule_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +103,23 @@ def _changed(c: str, rule: str, name: str):
 
 
 def dry_run_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    frame, entries = _single_rule_frame(rows)
-    wide = frame.agg(*[F.count_if(_changed(c, r, n)).alias(f"{c}|{r}") for c, r, n in entries])
-    long = wide.unpivot([], list(wide.columns), "entry", "changed")
-    parts = F.split("entry", r"\|")
-    per_cell = long.select(F.get(parts, 0).alias("column"), F.get(parts, 1).alias("rule"),
-                           F.col("changed").cast("long").alias("changed"))
-    variants = (K.variant_map(rows, SPEC.categories, SPEC.row_id)
-                .groupBy("column").agg(F.sum("rows").cast("long").alias("changed"))
+    """Changed cells per planned (column, rule), each rule alone on the raw column.
+
+    Every per-cell rule is a function of the value, so each is evaluated once
+    per distinct ``(column, value)`` and weighted by the rows holding it; the
+    variant counts are the row counts of the raw variant map.
+    """
+    cl = build_cells(rows, SPEC.columns, SPEC.row_id)
+    value = F.col("value")
+    sums = []
+    for rule in sorted({r for _, r in K.plan(SPEC)} - {"unify_variants"}):
+        changed = _rule_changed(rule, value, K.single_rule(rule, value, SPEC))
+        sums.append(F.sum(F.when(changed, F.col("n")).otherwise(0)).alias(rule))
+    per_column = cl.groupBy("column").agg(*sums)
+    rules = [c for c in per_column.columns if c != "column"]
+    per_cell = per_column.unpivot(["column"], rules, "rule", "changed")
+    variants = (K.variant_map_from_cells(cl.filter(F.col("column").isin(list(SPEC.categories))))
+                .groupBy("column").agg(F.sum("rows").alias("changed"))
                 .withColumn("rule", F.lit("unify_variants")))
     planned = spark.createDataFrame(K.plan(SPEC), "column string, rule string")
     counts = per_cell.unionByName(variants.select("column", "rule", "changed"))
@@ -116,6 +127,12 @@ def dry_run_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
             .select("column", "rule", F.coalesce("changed", F.lit(0)).cast("long").alias("changed")))
 
 
+def _rule_changed(rule: str, before, after):
+    if rule == "derive_phone_2":
+        return after != ""
+    return ~before.eqNullSafe(after)
+
+
 def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Cells each planned rule would change if applied alone to the raw column."""
     return dry_run_counts(spark, registry_rows(spark, folder))

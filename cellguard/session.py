@@ -28,15 +28,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: write ``df`` to the checkpoint folder, cut lineage.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Used where a result is reused by several later jobs or where an iterative
-    plan would otherwise grow without bound.  A lost executor re-reads the
-    checkpoint instead of recomputing the lineage.
+    plan would otherwise grow without bound.  The plan runs exactly once (an
+    eager ``checkpoint()`` of an unpersisted frame runs it twice: once for its
+    action and once to write the files), the lineage is cut, a lost executor
+    re-reads the files instead of recomputing, and counting the result reads
+    only Parquet footers.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

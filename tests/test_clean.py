@@ -126,3 +126,48 @@ def test_rule_catalog_lists_plan_and_manual_items(spark):
     cat = K.rule_catalog(spark, REGISTRY)
     assert cat.count() == len(K.plan(REGISTRY)) + len(K.MANUAL_REVIEW)
     assert cat.filter(F.col("kind") == "manual review").count() == 3
+
+
+def test_change_log_on_distinct_values_equals_row_by_row(spark):
+    # repeated rows, nulls, blanks, variants that only meet after earlier steps
+    rows = [
+        {"province": " peña roja", "town": "x", "name": "escuela  uno.", "phone": "1234-5678"},
+        {"province": " peña roja", "town": "x", "name": "escuela  uno.", "phone": "1234-5678"},
+        {"province": "PENA ROJA", "town": "X ", "name": "N/A", "phone": "11112222, 33334444"},
+        {"province": "PEÑA ROJA", "town": None, "name": "   ", "phone": None, "code": " 01-23-4567-89 "},
+        {"province": "Peña Roja.", "town": "", "name": None, "phone": "", "level": "0"},
+    ]
+    df = registry(spark, rows)
+    by_row = {(r["column"], r["transformation"], r["cases"]) for r in K.change_log(K.stage(df, REGISTRY)).collect()}
+    by_value = {(r["column"], r["transformation"], r["cases"]) for r in K.change_log_of(df, REGISTRY).collect()}
+    assert by_value == by_row
+    assert ("province", "unify_variants", 1) in by_value
+
+
+def test_learned_variant_map_matches_map_of_cleaned_values(spark):
+    rows = [{"town": t} for t in ["Villa  Sol", "VILLA SOL", "villa sol", "VILLA SOL", "Villa-Sol", None, " "]]
+    df = registry(spark, rows)
+    staged = K.stage(df, REGISTRY, steps=K.STEP_ORDER[:5])
+    snapshot = staged.frame.select("row_id", *[F.col(staged.final[c]).alias(c) for c in REGISTRY.categories])
+    expected = {tuple(r) for r in K.variant_map(snapshot, REGISTRY.categories).collect()}
+    got = {tuple(r) for r in K.learned_variant_map(df, REGISTRY).collect()}
+    assert got == expected
+    assert ("town", "VILLA-SOL", "VILLA SOL", 1) in got
+
+
+def test_dry_run_on_distinct_values_equals_row_by_row(spark):
+    from cellguard.plans import cleaning as plans
+    rows = [
+        {"province": " peña roja", "name": "escuela  uno.", "phone": "1234-5678", "code": " 01-23-4567-89 "},
+        {"province": " peña roja", "name": "escuela  uno.", "phone": "1234-5678", "code": "BAD"},
+        {"province": "PENA ROJA", "name": "N/A", "phone": "11112222 / 33334444", "district": " 01-001"},
+        {"province": None, "name": "​", "phone": None, "level": "0"},
+    ]
+    df = registry(spark, rows)
+    got = {(r["column"], r["rule"]): r["changed"] for r in plans.dry_run_counts(spark, df).collect()}
+    frame, entries = plans._single_rule_frame(df)
+    wide = frame.agg(*[F.count_if(plans._changed(c, r, n)).alias(f"{c}|{r}") for c, r, n in entries]).first()
+    for c, r, _ in entries:
+        assert got[(c, r)] == wide[f"{c}|{r}"], (c, r)
+    assert len(got) == len(K.plan(REGISTRY))
+    assert got[("province", "unify_variants")] == 1
