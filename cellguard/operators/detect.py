@@ -49,12 +49,30 @@ class Detector:
     stripped: bool = False        # report the stripped value
 
 
+# Shared per-value inputs of the predicates, computed once per distinct value
+# in their own projection (see flag_cells) instead of once per detector.
+PRESENT, STRIPPED, SENTINEL = "_present", "_stripped", "_sentinel"
+
+
+def shared_inputs(v: Column, spec: TableSpec) -> dict[str, Column]:
+    return {PRESENT: T.is_present(v), STRIPPED: T.strip(v),
+            SENTINEL: T.is_sentinel(v, spec.sentinels)}
+
+
+def _present():
+    return F.col(PRESENT)
+
+
+def _stripped():
+    return F.col(STRIPPED)
+
+
 def _edge_ws(v, spec):
-    return T.is_present(v) & (v != T.strip(v))
+    return _present() & (v != _stripped())
 
 
 def _repeated_ws(v, spec):
-    return T.is_present(v) & v.rlike(f"{T.NON_WS}{T.WS}{{2,}}{T.NON_WS}")
+    return _present() & v.rlike(f"{T.NON_WS}{T.WS}{{2,}}{T.NON_WS}")
 
 
 def _invisible(v, spec):
@@ -62,44 +80,43 @@ def _invisible(v, spec):
 
 
 def _case(v, spec):
-    return T.is_present(v) & (F.upper(v) != v)
+    return _present() & (F.upper(v) != v)
 
 
 def _mojibake(v, spec):
     letters = "".join(f"\\x{{{ord(ch):x}}}" for ch in spec.mojibake_letters)
-    return T.is_present(v) & v.rlike(f"[{letters}\\x{{fffd}}]|\\p{{Cc}}")
+    return _present() & v.rlike(f"[{letters}\\x{{fffd}}]|\\p{{Cc}}")
 
 
 def _edge_punct(v, spec):
-    s = T.strip(v)
-    edge = s.rlike(rf"\A{T.LEADING_JUNK}|{T.TRAILING_JUNK}\z")
-    return T.is_present(v) & ~T.is_sentinel(v, spec.sentinels) & edge
+    edge = _stripped().rlike(rf"\A{T.LEADING_JUNK}|{T.TRAILING_JUNK}\z")
+    return _present() & ~F.col(SENTINEL) & edge
 
 
 def _unbalanced(v, spec):
     odd_quotes = (T.count_char(v, '"') % 2) == 1
     parens = T.count_char(v, "(") != T.count_char(v, ")")
-    return T.is_present(v) & (odd_quotes | parens)
+    return _present() & (odd_quotes | parens)
 
 
 def _sentinel(v, spec):
-    return T.is_sentinel(v, spec.sentinels)
+    return F.col(SENTINEL)
 
 
 def _variant(v, spec):
-    return T.is_present(v) & (F.col("key") != "") & (v != F.col("dominant"))
+    return _present() & (F.col("key") != "") & (v != F.col("dominant"))
 
 
 def _phone_format(v, spec):
-    return T.is_present(v) & ~T.strip(v).rlike(T.PHONE_PATTERN)
+    return _present() & ~_stripped().rlike(T.PHONE_PATTERN)
 
 
 def _multi_phone(v, spec):
-    return T.is_present(v) & T.strip(v).rlike(T.MULTI_PHONE_PATTERN)
+    return _present() & _stripped().rlike(T.MULTI_PHONE_PATTERN)
 
 
 def _code_format(v, spec):
-    return T.is_present(v) & ~T.strip(v).rlike(T.CODE_PATTERN)
+    return _present() & ~_stripped().rlike(T.CODE_PATTERN)
 
 
 DETECTORS: tuple[Detector, ...] = (
@@ -167,10 +184,13 @@ def flag_cells(cells: DataFrame, spec: TableSpec, problems: Sequence[str] | None
             cond = F.col("column").isin(list(targets)) & cond
         hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(d.problem)))
     stripped = [d.problem for d in chosen if d.stripped]
-    flagged = cells.select(*by, "column", "value", "n", "first_row",
-                           F.explode(F.array_compact(F.array(*hits))).alias("problem"))
-    shown = F.when(F.col("problem").isin(stripped), T.strip("value")).otherwise(F.col("value"))
-    return flagged.withColumn("shown", shown)
+    inputs = cells.select(*by, "column", "value", "n", "first_row", *[
+        e.alias(name) for name, e in shared_inputs(v, spec).items()],
+        *[c for c in ("key", "dominant") if c in cells.columns])
+    flagged = inputs.select(*by, "column", "value", "n", "first_row", STRIPPED,
+                            F.explode(F.array_compact(F.array(*hits))).alias("problem"))
+    shown = F.when(F.col("problem").isin(stripped), F.col(STRIPPED)).otherwise(F.col("value"))
+    return flagged.withColumn("shown", shown).drop(STRIPPED)
 
 
 def findings(flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
