@@ -207,6 +207,20 @@ def typo_key_pairs(rows: DataFrame, block: Sequence[str], name: str, threshold:
     return key_pairs(block_keys(keyed, block), block, threshold, length_gap)
 
 
+def record_key_pairs_of_typo_pairs(typo_pairs: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The record-matching key pairs, taken from the typo key pairs of the same rows.
+
+    Within a block whose values are all present, typo matching and record
+    matching take part with exactly the same rows, so their key pairs are the
+    same; record matching only leaves out blocks with a blank value.  One
+    fuzzy join then serves both.
+    """
+    cond = F.lit(True)
+    for c in block:
+        cond = cond & T.is_present(c)
+    return typo_pairs.filter(cond)
+
+
 def distinct_key_pairs(pairs: DataFrame) -> DataFrame:
     """One row per key pair, however many blocks produce it."""
     return pairs.groupBy("key_a", "key_b").agg(F.max("score").alias("score"))
