@@ -136,3 +136,24 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_record_key_pairs_from_typo_pairs_equal_direct_record_matching(spark):
+    rows = [
+        {"province": "NORTE", "town": "SOL", "name": "ESCUELA LOS PINOS"},
+        {"province": "NORTE", "town": "SOL", "name": "ESCUELA LOS PINOS."},
+        {"province": "NORTE", "town": "SOL", "name": "ESCUELA LOS PINSO"},
+        {"province": "NORTE", "town": "SOL", "name": "escuela los pinos"},
+        {"province": "", "town": "SOL", "name": "ESCUELA LOS PINOS"},
+        {"province": "", "town": "SOL", "name": "ESCUELA LOS PINSO"},
+        {"province": "NORTE", "town": " ", "name": "COLEGIO MAYOR"},
+        {"province": "NORTE", "town": " ", "name": "COLEGIO MAYORR"},
+        {"province": None, "town": "SOL", "name": "ESCUELA LOS PINOS"},
+    ]
+    df = registry(spark, rows)
+    _, direct = U.record_match(df, REGISTRY.block, REGISTRY.name)
+    typo = U.typo_key_pairs(df, REGISTRY.block, REGISTRY.name)
+    derived = U.record_key_pairs_of_typo_pairs(typo, REGISTRY.block)
+    cols = ["province", "town", "key_a", "key_b", "n_a", "n_b", "score"]
+    assert sorted(map(tuple, direct.select(cols).collect())) == sorted(map(tuple, derived.select(cols).collect()))
+    assert direct.count() > 0 and typo.count() > direct.count()
