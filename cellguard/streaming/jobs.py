@@ -20,6 +20,7 @@ from cellguard.operators import cells as C
 from cellguard.operators import clean as K
 from cellguard.session import scratch_path
 from cellguard.sources import sinks
+from cellguard.sources.tables import spread
 from cellguard.spec import REGISTRY
 
 SPEC = REGISTRY
@@ -123,10 +124,12 @@ def _clean_batch(out: str):
     second per-batch folder.  A replayed batch overwrites both folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = K.stage(batch, SPEC, ROW_LOCAL_STEPS)
-        clean = K.clean_table(staged)
-        sinks.write_table(clean, f"{out}/staged/batch={batch_id}")
-        counts = C.cells(clean, SPEC.categories, SPEC.row_id).select("column", "value", "n")
+        staged = K.stage(spread(batch, SPEC.row_id), SPEC, ROW_LOCAL_STEPS)
+        path = f"{out}/staged/batch={batch_id}"
+        sinks.write_table(K.clean_table(staged), path)
+        # Count spellings from the written batch, so the steps run only once.
+        written = batch.sparkSession.read.parquet(path)
+        counts = C.cells(written, SPEC.categories, SPEC.row_id).select("column", "value", "n")
         sinks.write_table(counts, f"{out}/counts/batch={batch_id}")
     return write
 
