@@ -110,3 +110,50 @@ SELECT source, CAST(to_timestamp(epoch_us(loaded_at) // 86400000000 * 86400) AT
        CAST(count_if(epoch_us(loaded_at) - epoch_us(extracted_at) > 86400000000) AS BIGINT) AS late_rows
 FROM school_rows GROUP BY ALL
 """
+
+
+def _missing_of(c: str) -> str:
+    """The missing test of one column: null, or only whitespace (the empty string too)."""
+    return f"({c} IS NULL OR regexp_matches({c}, '\\A{_WS}*\\z'))"
+
+
+def _strip_of(c: str) -> str:
+    return f"regexp_replace({c}, '\\A{_WS}+|{_WS}+\\z', '', 'g')"
+
+
+# One boolean per registry column: is the cell missing?
+MISSING_MASK_SQL = f"""
+SELECT row_id, {", ".join(f"{_missing_of(c)} AS {c}" for c in REGISTRY_COLUMNS)}
+FROM school_rows
+"""
+
+# Registry rows whose province, town and name are all present.
+COMPLETE_ROWS_SQL = f"""
+SELECT row_id, {_COLS} FROM school_rows
+WHERE {" AND ".join(f"NOT {_missing_of(c)}" for c in ("province", "town", "name"))}
+"""
+
+# Size of the registry: rows, columns, names, and rows beyond the first of
+# each group of identical records (nulls equal to nulls).
+TABLE_OVERVIEW_SQL = f"""
+SELECT CAST((SELECT count(*) FROM school_rows) AS BIGINT) AS rows,
+       CAST({len(REGISTRY_COLUMNS)} AS INTEGER) AS columns,
+       [{", ".join(f"'{c}'" for c in REGISTRY_COLUMNS)}] AS column_names,
+       CAST((SELECT coalesce(sum(n - 1), 0)
+             FROM (SELECT count(*) AS n FROM school_rows GROUP BY {_COLS})) AS BIGINT) AS surplus_duplicates
+"""
+
+# Per source: rows, rows with a missing cell, present phones that are not
+# eight digits and present codes that are not dd-dd-dddd-dd, after stripping.
+STREAM_INGEST_QUALITY_SQL = f"""
+SELECT source, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if({" OR ".join(_missing_of(c) for c in REGISTRY_COLUMNS)}) AS BIGINT) AS rows_with_missing,
+       CAST(count_if(NOT {_missing_of("phone")}
+                     AND NOT regexp_matches({_strip_of("phone")}, '\\A\\p{{Nd}}{{8}}\\z')) AS BIGINT) AS bad_phones,
+       CAST(count_if(NOT {_missing_of("code")}
+                     AND NOT regexp_matches({_strip_of("code")},
+                                            '\\A\\p{{Nd}}{{2}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{4}}-\\p{{Nd}}{{2}}\\z'))
+            AS BIGINT) AS bad_codes
+FROM school_rows
+GROUP BY source
+"""

@@ -165,3 +165,8 @@ def stream_clean_registry(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals_by_day_of(spark: SparkSession, folder: str) -> DataFrame:
     """The batch form of :func:`arrivals_by_day` over the stored rows."""
     return arrivals_by_day(spark.read.parquet(f"{folder.rstrip('/')}/school_rows.parquet"))
+
+
+def ingest_quality_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch form of :func:`ingest_quality` over the stored rows."""
+    return ingest_quality(spark.read.parquet(f"{folder.rstrip('/')}/school_rows.parquet"))
