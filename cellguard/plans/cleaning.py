@@ -139,6 +139,12 @@ def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evidence_rows(rows: DataFrame, per_rule: int = 5) -> DataFrame:
+    """The ``per_rule`` changed cells with the lowest row ids per (column, rule).
+
+    The row-number filter becomes a partial window group limit before the
+    shuffle, so each task sends at most ``per_rule`` rows per (column, rule),
+    however many cells a rule changes.
+    """
     frame, entries = _single_rule_frame(rows)
     mapping = K.variant_map(rows, SPEC.categories, SPEC.row_id)
     frame, names = K.apply_variant_map(frame, mapping, SPEC.categories, row_id=SPEC.row_id)

@@ -157,3 +157,62 @@ SELECT source, CAST(count(*) AS BIGINT) AS rows,
 FROM school_rows
 GROUP BY source
 """
+
+_NON_WS = r"[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+_PRESENT = f"NOT {_MISSING}"
+
+
+def _per_column_finding(problem: str, flagged: str) -> str:
+    """Cases and the raw value at the lowest row id, per column, of flagged cells."""
+    return f"""
+{_LONG_CTE}
+SELECT "column", '{problem}' AS problem, CAST(count(*) AS BIGINT) AS cases,
+       arg_min(value, row_id) AS example
+FROM long
+WHERE {flagged}
+GROUP BY "column"
+"""
+
+
+# Two or more whitespace characters between non-whitespace ones.
+REPEATED_WHITESPACE_FINDING_SQL = _per_column_finding(
+    "repeated_whitespace", f"{_PRESENT} AND regexp_matches(value, '{_NON_WS}{_WS}{{2,}}{_NON_WS}')")
+
+# No-break, tab, CR, LF, zero-width space, zero-width (non-)joiner or byte-order
+# mark anywhere in a non-null cell, blank cells included.
+INVISIBLE_CHARACTERS_FINDING_SQL = _per_column_finding(
+    "invisible_characters",
+    "value IS NOT NULL AND regexp_matches(value, '[\\x{a0}\\t\\r\\n\\x{200b}\\x{200c}\\x{200d}\\x{feff}]')")
+
+# Present cells that uppercasing would change.
+INCONSISTENT_CASE_FINDING_SQL = _per_column_finding("inconsistent_case", f"{_PRESENT} AND upper(value) <> value")
+
+# Broken-encoding letters (À Â Ã È Ë Ì Ï Ò Ù), the replacement character, or a
+# control character.
+MOJIBAKE_FINDING_SQL = _per_column_finding(
+    "suspicious_characters", f"{_PRESENT} AND regexp_matches(value, '[ÀÂÃÈËÌÏÒÙ\\x{{fffd}}]|\\p{{Cc}}')")
+
+# An odd number of double quotes, or unequal counts of ( and ).
+UNBALANCED_DELIMITERS_FINDING_SQL = _per_column_finding(
+    "unbalanced_delimiters",
+    f"""{_PRESENT} AND ((strlen(value) - strlen(replace(value, '"', ''))) % 2 = 1
+        OR strlen(value) - strlen(replace(value, '(', '')) <> strlen(value) - strlen(replace(value, ')', '')))""")
+
+# Placeholder texts for missing data: the stripped, uppercased value is a
+# listed placeholder or holds no letter and no number.
+_SENTINELS = ("-", "?", "0", "X", "XX", "XXX", "NA", "N/A", "N.A.", "S/N",
+              "NONE", "NULL", "NINGUNO", "NO APLICA", "NO TIENE", "SIN DATO", "SIN DATOS")
+SENTINEL_FINDING_SQL = _per_column_finding(
+    "sentinel",
+    f"""{_PRESENT} AND (upper({_STRIP}) IN ({", ".join(f"'{s}'" for s in _SENTINELS)})
+        OR NOT regexp_matches(upper({_STRIP}), '[\\p{{L}}\\p{{N}}]'))""")
+
+# Phone cells holding more than one number, shown stripped.
+MULTI_PHONE_FINDING_SQL = f"""
+WITH p AS (SELECT row_id, phone AS value FROM school_rows)
+SELECT 'phone' AS "column", 'multiple_phones' AS problem, CAST(count(*) AS BIGINT) AS cases,
+       arg_min({_STRIP}, row_id) AS example
+FROM p
+WHERE {_PRESENT} AND regexp_matches({_STRIP}, '[,/;]|{_WS}-{_WS}|\\p{{Nd}}-\\p{{Nd}}')
+HAVING count(*) > 0
+"""
