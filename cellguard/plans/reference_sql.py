@@ -216,3 +216,37 @@ FROM p
 WHERE {_PRESENT} AND regexp_matches({_STRIP}, '[,/;]|{_WS}-{_WS}|\\p{{Nd}}-\\p{{Nd}}')
 HAVING count(*) > 0
 """
+
+# Frequency of every value per column, null and blank cells pooled under one
+# label, with the share of all rows (half up, two decimals) and a rank by rows
+# descending then value.
+VALUE_FREQUENCIES_SQL = f"""
+{_LONG_CTE},
+f AS (
+  SELECT "column", CASE WHEN {_MISSING} THEN '<<FALTANTE>>' ELSE value END AS value, count(*) AS rows
+  FROM long GROUP BY ALL),
+t AS (SELECT "column", sum(rows) AS total FROM f GROUP BY "column")
+SELECT "column", value, CAST(rows AS BIGINT) AS rows,
+       CAST((rows * 20000 + total) // (2 * total) AS DOUBLE) / 100 AS pct,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, value) AS INTEGER) AS rank
+FROM f JOIN t USING ("column")
+"""
+
+# The kind of values a column stores as text, judged on stripped present values.
+INFER_COLUMN_TYPES_SQL = f"""
+{_LONG_CTE},
+s AS (SELECT "column", CASE WHEN {_MISSING} THEN NULL ELSE {_STRIP} END AS v FROM long)
+SELECT "column",
+       CASE WHEN count(v) = 0 THEN 'empty'
+            WHEN bool_and(regexp_matches(v, '\\A-?\\p{{Nd}}+\\z')) THEN 'integer_text'
+            WHEN bool_and(regexp_matches(v, '\\A-?\\p{{Nd}}+([.,]\\p{{Nd}}+)?\\z')) THEN 'numeric_text'
+            WHEN count(DISTINCT v) <= 20 THEN 'categorical'
+            ELSE 'text' END AS inferred_type
+FROM s GROUP BY "column"
+"""
+
+# Rows per source folder name: lower case, spaces to underscores.
+WRITE_SOURCE_PARTITIONS_SQL = """
+SELECT replace(lower(source), ' ', '_') AS slug, CAST(count(*) AS BIGINT) AS rows
+FROM school_rows GROUP BY ALL
+"""
