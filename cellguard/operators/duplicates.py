@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from cellguard.functions import similarity as S
 from cellguard.functions import text as T
+from cellguard.session import materialize
 
 DEFAULT_BUCKET_KEYS = 2048
 
@@ -111,6 +112,9 @@ def key_pairs(keys: DataFrame, block: Sequence[str], threshold: float = 92,
          .withColumn("band", F.floor(F.col("len") / width).cast("int"))
          .withColumn("g", F.greatest(F.lit(1), F.ceil(F.col("_m") / bucket_keys)).cast("int"))
          .withColumn("bucket", F.pmod(F.xxhash64("key"), F.col("g")).cast("int")))
+    # Both sides of the self-join read the banded keys; written once, the rows
+    # are scanned, keyed and grouped once instead of once per side and use.
+    k = materialize(k, "banded_keys")
 
     left = (k.select(*block, F.col("key").alias("key_l"), F.col("len").alias("len_l"),
                      F.col("band").alias("band_l"), F.col("n").alias("n_l"),
