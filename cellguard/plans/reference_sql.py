@@ -250,3 +250,44 @@ WRITE_SOURCE_PARTITIONS_SQL = """
 SELECT replace(lower(source), ' ', '_') AS slug, CAST(count(*) AS BIGINT) AS rows
 FROM school_rows GROUP BY ALL
 """
+
+
+def _sentinel_of(c: str) -> str:
+    s = f"upper({_strip_of(c)})"
+    listed = ", ".join(f"'{x}'" for x in _SENTINELS)
+    return f"(NOT {_missing_of(c)} AND ({s} IN ({listed}) OR NOT regexp_matches({s}, '[\\p{{L}}\\p{{N}}]')))"
+
+
+def _per_cell(expr_of) -> str:
+    return f"SELECT row_id, {', '.join(f'{expr_of(c)} AS {c}' for c in REGISTRY_COLUMNS)} FROM school_rows"
+
+
+# Per cell: is it a placeholder text for missing data?
+SENTINEL_FLAGS_SQL = _per_cell(_sentinel_of)
+
+# Per cell: whitespace runs collapsed to one space, ends stripped.
+NORMALIZE_WHITESPACE_SQL = _per_cell(lambda c: _strip_of(f"regexp_replace({c}, '{_WS}+', ' ', 'g')"))
+
+# Per cell: each no-break, tab, CR, LF, zero-width or byte-order character
+# becomes one space.
+REPLACE_INVISIBLES_SQL = _per_cell(
+    lambda c: f"translate({c}, chr(160) || chr(9) || chr(13) || chr(10) || chr(8203) || chr(8204) "
+              f"|| chr(8205) || chr(65279), '        ')")
+
+# Per cell: blank cells and placeholder texts become null.
+UNIFY_MISSING_SQL = _per_cell(lambda c: f"CASE WHEN NOT {_missing_of(c)} AND NOT {_sentinel_of(c)} THEN {c} END")
+
+# School codes: the stripped code when it has the dd-dd-dddd-dd pattern, else as stored.
+REPAIR_CODES_SQL = f"""
+SELECT row_id, CASE WHEN regexp_matches({_strip_of("code")},
+                                        '\\A\\p{{Nd}}{{2}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{4}}-\\p{{Nd}}{{2}}\\z')
+                    THEN {_strip_of("code")} ELSE code END AS code
+FROM school_rows
+"""
+
+# Phones: the digits when exactly eight remain, else as stored.
+REPAIR_PHONES_SQL = """
+SELECT row_id, CASE WHEN length(regexp_replace(phone, '[^\\p{Nd}]', '', 'g')) = 8
+                    THEN regexp_replace(phone, '[^\\p{Nd}]', '', 'g') ELSE phone END AS phone
+FROM school_rows
+"""
