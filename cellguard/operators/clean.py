@@ -294,17 +294,19 @@ def _learn_variants(frame: DataFrame, value: str, targets: Sequence[str]) -> Dat
 
 
 def value_chain(cl: DataFrame, spec: TableSpec, until: str | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_MAP_ROWS) -> ValueChain:
+                max_broadcast_rows: int = MAX_BROADCAST_MAP_ROWS,
+                steps: Sequence[str] = STEP_ORDER) -> ValueChain:
     """Run the cleaning sequence on each distinct ``(column, value)`` of ``cl``.
 
-    ``until`` stops after that step.  The variant map is learned from the
-    values after unify_missing, weighted by their row counts, exactly as the
-    row-wise cleaner learns it.
+    ``until`` stops after that step; steps not in ``steps`` are skipped.  The
+    variant map is learned from the values as they stand before
+    unify_variants, weighted by their row counts, exactly as the row-wise
+    cleaner learns it.
     """
     frame = cl.select("column", "value", "n")
     prev, before, after, tail = "value", {}, {}, None
     for step in STEP_ORDER:
-        targets = _targets(spec, step)
+        targets = _targets(spec, step) if step in steps else []
         if targets:
             name = f"_after_{step}"
             in_targets = F.col("column").isin(targets)
@@ -337,12 +339,15 @@ def checked_map(mapping: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_MAP_
     return F.broadcast(mapping) if mapping.count() <= max_broadcast_rows else mapping
 
 
-def learned_variant_map(df: DataFrame, spec: TableSpec) -> DataFrame:
+def learned_variant_map(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) -> DataFrame:
     """``column, variant, dominant, rows``: the map unify_variants learns when
-    cleaning ``df`` in sequence (from values as they stand after unify_missing)."""
+    cleaning ``df`` with ``steps`` in sequence (from the values as they stand
+    after the steps before it)."""
     targets = _targets(spec, "unify_variants")
-    chain = value_chain(build_cells(df, targets, spec.row_id), spec, until="unify_missing")
-    return _learn_variants(chain.frame, chain.after["unify_missing"], targets)
+    earlier = [s for s in STEP_ORDER[:STEP_ORDER.index("unify_variants")] if s in steps]
+    chain = value_chain(build_cells(df, targets, spec.row_id), spec, steps=earlier)
+    value = chain.after[earlier[-1]] if earlier and earlier[-1] in chain.after else "value"
+    return _learn_variants(chain.frame, value, targets)
 
 
 def chain_change_log(chain: ValueChain) -> DataFrame:
@@ -404,7 +409,7 @@ def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) ->
         if not targets:
             continue
         if step == "unify_variants":
-            mapping = learned_variant_map(df, spec)
+            mapping = learned_variant_map(df, spec, steps)
             frame, names = apply_variant_map(frame, mapping, targets, current, spec.row_id)
         else:
             names, exprs = {}, {}

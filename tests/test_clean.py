@@ -171,3 +171,14 @@ def test_dry_run_on_distinct_values_equals_row_by_row(spark):
         assert got[(c, r)] == wide[f"{c}|{r}"], (c, r)
     assert len(got) == len(K.plan(REGISTRY))
     assert got[("province", "unify_variants")] == 1
+
+
+def test_variant_map_follows_the_chosen_steps(spark):
+    # without the uppercase step, case variants stay distinct spellings
+    rows = [{"town": t} for t in ["Villa Sol", "VILLA SOL", "VILLA SOL", " villa sol"]]
+    df = registry(spark, rows)
+    steps = [s for s in K.STEP_ORDER if s != "uppercase"]
+    clean = {r["row_id"]: r["town"] for r in K.clean_table(K.stage(df, REGISTRY, steps)).collect()}
+    assert set(clean.values()) == {"VILLA SOL"}
+    learned = {(r["variant"], r["rows"]) for r in K.learned_variant_map(df, REGISTRY, steps).collect()}
+    assert learned == {("Villa Sol", 1), ("villa sol", 1)}
