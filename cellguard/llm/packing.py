@@ -19,6 +19,7 @@ other row; an empty table gives no sequence.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,67 +29,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEQUENCE_BITS = 36
-_CACHED = 250_000, 600_000
+_KNOWN_WORDS = 900_000
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, for tokenizers that drop white space and part words from punctuation.
 
     No token of such a vocabulary spans white space, so the ids of a text are
     those of its words in order, and those of a word are its stem's and then its
-    closing punctuation's.  Each distinct part is tokenized once per worker;
-    the least recently filled tables are emptied when they grow too large.
+    closing punctuation's.  The dictionary holds the ids of the words met so far,
+    so a worker tokenizes each word once; it starts anew when it has grown large.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge, self.pieces = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # Special tokens of such vocabularies stand in angle brackets.
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         alphabet = "A B C D E F G H I J K L M N O P Q R S T U V W X Y Z"
-        self.lowers = self._ids([alphabet]) == self._ids([alphabet.lower()])
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _split(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word's stem and closing punctuation, if they are tokenized apart."""
-        stem = word.rstrip(_PUNCTUATION)
-        if not stem or len(stem) == len(word) or any(x in word for x in self.special) or not stem.decode()[-1].isalnum():
-            return word, b""
-        return stem, word[len(stem):]
-
-    def _learn(self, words: set[bytes]) -> None:
-        split = {w: self._split(w) for w in words}
-        new = list({p for pair in split.values() for p in pair if p not in self.parts})
-        if self.lowers:
-            # Plain letters are one run in lower case already, so only the merges are left to do.
-            merge = self.tokenizer.model.tokenize
-            plain = [p for p in new if p.isalpha() and p.islower()]
-            self.parts.update((p, np.array([t.id for t in merge(p.decode())], dtype="<u4").tobytes()) for p in plain)
-            new = [p for p in new if p not in self.parts]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.parts.update(zip(part, self._ids([p.decode() for p in part])))
-        self.words.update((w, self.parts[a] + self.parts[z]) for w, (a, z) in split.items())
+        self.lowers = self._ids(alphabet) == self._ids(alphabet.lower())
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Tokenize a new word."""
+        if self.lowers and word.isalpha() and word.islower():  # plain letters: only the merges are left to do
+            ids = [t.id for t in self.merge(word.decode())]
+        elif b"<" in word and any(x in word for x in self.special):
+            ids = self._ids(word.decode())
+        elif (stem := word.rstrip(_PUNCTUATION)) and len(stem) < len(word) and stem.decode()[-1].isalnum():
+            found = self[word] = self[stem] + self[word[len(stem):]]
+            return found
+        else:
+            text = self.tokenizer.normalizer.normalize_str(word.decode()) if self.tokenizer.normalizer else word.decode()
+            ids = [t.id for piece, _ in self.pieces(text) for t in self.merge(piece)]
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, without special tokens, as little-endian uint32."""
-        raw = [(x or "").encode() for x in texts]
-        if self.lowers:
+        if len(self) > _KNOWN_WORDS:
+            self.clear()
+        out = []
+        for text in texts:
+            raw = (text or "").encode()
             # Special tokens are told apart by case, so a text that may hold one stays as it is.
-            raw = [x if b"<|" in x else x.lower() for x in raw]
-        split = [x.split() for x in raw]
-        if len(self.words) > _CACHED[0]:
-            self.words.clear()
-        if len(self.parts) > _CACHED[1]:
-            self.parts.clear()
-        self._learn({w for words in split for w in words if w not in self.words})
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4") for words in split]
+            words = (raw.lower() if self.lowers and b"<|" not in raw else raw).split()
+            out.append(np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4"))
+        return out
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
