@@ -149,8 +149,8 @@ def judge_documents(docs: DataFrame, max_share: float = 0.01, min_documents: int
             .withColumnRenamed("doc_id", id_column))
 
 
-@F.pandas_udf("string")
 def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
+    """Each text without the lines whose hashes are given."""
     def strip(t, hashes):
         if hashes is None or t is None:
             return t
@@ -167,7 +167,7 @@ def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
                                        F.col("boilerplate").alias("__lines"))
                 .dropDuplicates(["__id", "__key"]))
     cleaned = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(
-        _without_lines(F.col(text_column), F.col("__lines")))
+        F.pandas_udf(_without_lines, "string")(F.col(text_column), F.col("__lines")))
     joined = docs.join(verdicts, F.col(id_column).eqNullSafe(F.col("__id"))
                        & (F.xxhash64(text_column) == F.col("__key")))
     return joined.withColumn(text_column, cleaned).select(*[F.col(f"`{c}`") for c in docs.columns])

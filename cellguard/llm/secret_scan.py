@@ -112,7 +112,7 @@ def train_ratio(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     return [x - y for x, y in zip(chances(True), chances(False))]
 
 
-def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.5, id_column: str = "doc_id",
+def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.25, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """``docs`` with an added column ``secret_spans``: start, stop and kind of each secret, in text order.
 
