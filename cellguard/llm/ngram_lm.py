@@ -29,6 +29,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 1.1
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, with bytes of the same rank side by side."""
+    planes = np.ascontiguousarray(values.view("u1").reshape(len(values), -1).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    """What :func:`_packed` was given."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "u1")
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _mapped(values: np.ndarray) -> np.ndarray:
     """The same values, memory-mapped from a file that has no name and ends with its use."""
     if not values.nbytes:
@@ -174,10 +187,9 @@ class Block:
             of = word_shard(keys, shards) if level == 1 else (keys >> np.uint64(2 * self.half)).astype(np.int64)
             cut = np.flatnonzero(np.diff(of, prepend=-1))
             for a, z in zip(cut, np.append(cut[1:], len(keys))):
-                own = keys[a:z]
-                if level == 2:  # the shard is known, so three quarters of the bytes are enough
-                    own = np.ascontiguousarray((own & np.uint64((1 << 48) - 1)).view("<u2").reshape(-1, 4)[:, :3].T)
-                yield {"shard": int(of[a]), "level": level, "keys": own.tobytes(), "counts": counts[a:z].tobytes()}
+                # 56 bits tell all words apart; of a pair's key the shard is known.
+                own = keys[a:z] >> np.uint64(8) if level == 1 else keys[a:z] & np.uint64((1 << 2 * self.half) - 1)
+                yield {"shard": int(of[a]), "level": level, "keys": _packed(own), "counts": _packed(counts[a:z])}
 
 
 def half_bits(shards: int) -> int:
@@ -196,25 +208,18 @@ def _answer(shards: int):
         out, types = [], 0
         for level in (1, 2):
             own = [r for r in rows if r["level"] == level]
-            if level == 1:
-                keys = [np.frombuffer(r["keys"], "<u8") for r in own]
-            else:
-                keys = []
-                for r in own:
-                    parts = np.frombuffer(r["keys"], "<u2").reshape(3, -1).astype(np.uint64)
-                    pair_bits = np.uint64((1 << 2 * half_bits(shards)) - 1)
-                    keys.append((parts[0] | parts[1] << np.uint64(16) | parts[2] << np.uint64(32)) & pair_bits)
+            keys = [_unpacked(r["keys"], "<u8") for r in own]
             if not own:
                 continue
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([np.frombuffer(r["counts"], "<u4") for r in own]), len(distinct))
+            counts = np.bincount(place, np.concatenate([_unpacked(r["counts"], "<u4") for r in own]), len(distinct))
             if level == 1:
                 types = int((counts > 0).sum())
                 found = np.split(counts.astype("<u4")[place], np.cumsum([len(k) for k in keys])[:-1])
             else:
                 trie = Trie(distinct[counts > 0], counts[counts > 0], half_bits(shards))
                 found = [trie.look_up(k) for k in keys]
-            out += [(r["block"], level, x.tobytes()) for r, x in zip(own, found)]
+            out += [(r["block"], level, _packed(x)) for r, x in zip(own, found)]
         shard = group.column("shard")[0].as_py()
         return pa.table({"block": pa.array([r[0] for r in out], pa.int64()), "level": pa.array([r[1] for r in out], pa.int32()),
                          "shard": pa.array([shard] * len(out), pa.int32()), "found": pa.array([r[2] for r in out], pa.binary()),
@@ -253,7 +258,7 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
             docs = table.select(["doc_id", "train"]).to_pylist()
             return pa.RecordBatch.from_pylist([{
                 "block": number, "docs": [{**d, "n_tokens": int(s)} for d, s in zip(docs, own.sizes)],
-                "words": own.levels[0][1].tobytes(), "pairs": own.levels[1][1].tobytes(),
+                "words": _packed(own.levels[0][1]), "pairs": _packed(own.levels[1][1]),
                 "train_tokens": own.train_tokens, "train_documents": own.train_documents,
                 "requests": list(own.requests(shards))}], schema=schema)
 
@@ -294,9 +299,10 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 found = sorted(row["found"].as_py(), key=lambda x: (x["level"], x["shard"]))
-                level = [b"".join(x["found"] for x in found if x["level"] == n) for n in (1, 2)]
-                count = np.frombuffer(level[0], "<u4")[np.frombuffer(row["words"].as_py(), "<u4")].astype(np.float64)
-                pair = restored(np.frombuffer(level[1], "u1"))[np.frombuffer(row["pairs"].as_py(), "<u4")]
+                one, two = (np.concatenate([_unpacked(x["found"], kind) for x in found if x["level"] == n])
+                            for n, kind in ((1, "<u4"), (2, "u1")))
+                count = one[_unpacked(row["words"].as_py(), "<u4")].astype(np.float64)
+                pair = restored(two)[_unpacked(row["pairs"].as_py(), "<u4")]
                 about = row["docs"].values
                 sizes = about.field("n_tokens").to_numpy()
                 starts = np.cumsum(sizes) - sizes

@@ -8,8 +8,8 @@ the threshold, it is a secret too.
 
 The models are trained from labelled samples.  By default the random strings are
 digests written in hex, base 32, base 36 and base 64, and the identifiers are the
-distinct words of a sample of the texts, ``train_rows`` on average, joined in
-pairs as identifiers are.  Counts of character pairs are summed by Spark; the
+distinct words of a sample of the texts, ``train_rows`` on average, joined with
+each other and with numbers as identifiers are.  Counts of character pairs are summed by Spark; the
 model has a fixed size.
 
 All of it is DataFrame expressions, and all work on a text stays in its row, so
@@ -88,26 +88,26 @@ def identifiers(docs: DataFrame, text_column: str = "text", train_rows: int = 50
              .select(F.explode(F.regexp_extract_all(F.col(text_column), F.lit(r"\b[A-Za-z]{2,}\b"), F.lit(0))).alias("w"))
              .distinct())
     joined = F.array(F.concat("w", F.lit("_"), "w"), F.concat("w", F.initcap("w")), F.concat(F.upper("w"), F.lit("-"), F.upper("w")),
-                     F.concat("w", F.lit("/"), "w"), F.concat("w", F.lit("="), "w"))
+                     F.concat("w", F.lit("/"), "w"), F.concat("w", F.lit("="), F.pmod(F.hash("w"), F.lit(3000)).cast("string")))
     return words.select(F.explode(joined).alias("value")).withColumn("secret", F.lit(False))
 
 
-def train_ratio(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def train_ratio(samples: DataFrame, strength: float = 5.0) -> list[float]:
     """For each pair of characters, the log ratio of its chances in secrets and in identifiers.
 
-    ``samples`` has ``value`` and ``secret``.
+    ``samples`` has ``value`` and ``secret``.  The chance of a character after another
+    is smoothed with its own frequency, ``strength`` counts strong.
     """
     counts = (samples.select("secret", F.explode(_pairs(F.col("value"))).alias("pair"))
               .groupBy("secret", "pair").count().collect())
     of = {(r["secret"], r["pair"]): r["count"] for r in counts}
 
     def chances(secret: bool) -> list[float]:
-        out = []
-        for a in range(_WIDTH):
-            row = [of.get((secret, a * _WIDTH + b), 0) + smoothing for b in range(_WIDTH)]
-            total = sum(row)
-            out += [math.log(x / total) for x in row]
-        return out
+        table = [[of.get((secret, a * _WIDTH + b), 0) for b in range(_WIDTH)] for a in range(_WIDTH)]
+        alone = [sum(column) + 0.5 for column in zip(*table)]
+        total = sum(alone)
+        return [math.log((n + strength * own / total) / (sum(row) + strength))
+                for row in table for n, own in zip(row, alone)]
 
     return [x - y for x, y in zip(chances(True), chances(False))]
 
