@@ -193,8 +193,11 @@ class Block:
 
 
 def half_bits(shards: int) -> int:
-    """Bits for each word of a pair, so that shard and pair fit into 64."""
-    return min(24, (64 - shards.bit_length()) // 2)
+    """Bits for each word of a pair, so that shard and pair fit into 64.
+
+    A shard holds some millions of pairs, so with 20 bits each about one in a million shares its code.
+    """
+    return min(20, (64 - shards.bit_length()) // 2)
 
 
 def word_shard(codes: np.ndarray, shards: int) -> np.ndarray:
@@ -232,8 +235,8 @@ def _sums(starts: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.array(np.add.reduceat(values, starts))
 
 
-def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_bytes: int = 3_000_000,
-                shard_bytes: int = 24_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_bytes: int = 6_000_000,
+                shard_bytes: int = 12_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with the log10 probability of its text.
 
     ``train`` tells which documents the model learns from.  Columns: the id,
