@@ -103,9 +103,8 @@ def _fold_table() -> tuple[str, str]:
     For every Basic Multilingual Plane character whose canonical decomposition
     (NFD) without nonspacing marks is one other character, map it to that
     character; characters that are themselves nonspacing marks are deleted.
-    Characters that decompose into several non-mark characters (Hangul
-    syllables, a few Indic letters) cannot be expressed one-to-one and are left
-    as they are.
+    Hangul syllables decompose into several letters (see :func:`_split_hangul`);
+    a few Indic letters that do so too are left as they are.
     """
     src, dst, delete = [], [], []
     for cp in range(0x80, 0x10000):
@@ -123,13 +122,29 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src) + "".join(delete), "".join(dst)
 
 
+def _split_hangul(c: Column) -> Column:
+    """Hangul syllables as their letters: a lead, a vowel and perhaps a tail.
+
+    The Unicode standard numbers the 11,172 syllables in that order, with 21
+    vowels and 28 tails (the first is none).
+    """
+    def letters(x: Column) -> Column:
+        n = F.ascii(x) - 0xAC00
+        pick = lambda first, count, at: F.substring(F.lit("".join(map(chr, range(first, first + count)))), at + 1, F.lit(1))
+        tail = F.when(n % 28 > 0, pick(0x11A8, 27, n % 28 - 1)).otherwise("")
+        return F.concat(pick(0x1100, 19, F.floor(n / 588).cast("int")), pick(0x1161, 21, F.floor(n % 588 / 28).cast("int")), tail)
+
+    split = F.transform(F.split(c, ""), lambda x: F.when(x.between("\uac00", "\ud7a3"), letters(x)).otherwise(x))
+    return F.when(c.rlike("[\uac00-\ud7a3]"), F.array_join(split, "")).otherwise(c)
+
+
 def fold_accents(c: str | Column) -> Column:
     """Unicode NFD, then drop nonspacing marks: 'Ñ' -> 'N', 'Á' -> 'A'.
 
     Case, punctuation and spacing are kept; null stays null.
     """
     src, dst = _fold_table()
-    return F.regexp_replace(F.translate(col(c), src, dst), r"\p{Mn}", "")
+    return F.regexp_replace(F.translate(_split_hangul(col(c)), src, dst), r"\p{Mn}", "")
 
 
 def canonical_key(c: str | Column) -> Column:

@@ -147,18 +147,17 @@ PLAN_BY_ROLE = {
     "identifier": (*_FORM, "unify_missing"),
 }
 
-# Problems that are detected but deliberately left to people: a wrong
-# automatic fix costs more than leaving them pending.
+# Findings that no rule acts on: column kind, finding, what the engine can tell, what it can't.
 MANUAL_REVIEW = (
     ("parent", "outside_catalog",
-     "Few distinct parents exist; a new one is a typo or an invalid value.",
-     "Matching by similarity could assign a record to the wrong parent."),
+     "The value is missing from the catalog's first level.",
+     "The catalog has no entry that says which value was meant."),
     ("child", "outside_hierarchy",
-     "A child name is valid only under its parent, and names repeat across parents.",
-     "Automatic mapping could move a homonym under the wrong parent."),
+     "The catalog does not list this pair of values.",
+     "Either value of the pair may be the wrong one."),
     ("name", "possible_typo",
-     "Near-identical names are candidates, not proof, of one record.",
-     "Two distinct records with similar names would be merged."),
+     "The keys of two names in one block pass the similarity threshold.",
+     "The score does not tell a misspelling from a second school."),
 )
 
 

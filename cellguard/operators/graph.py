@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from cellguard.session import materialize
 
-# A safeguard against a bug, not a limit on the data: the algorithm converges
-# in O(log^2 n) rounds, far fewer than this for any table.
-_ROUND_GUARD = 200
-
 
 def _normalize(df: DataFrame, a: str, b: str) -> DataFrame:
     return (df.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
@@ -53,12 +49,8 @@ def _is_star_forest(e: DataFrame) -> bool:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of an edge; component = least node id."""
     e = materialize(_normalize(edges, src, dst))
-    for _ in range(_ROUND_GUARD):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = materialize(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     leaves = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return leaves.unionByName(roots)

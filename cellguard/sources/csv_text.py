@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -38,14 +39,21 @@ def header_names(text: str) -> list[str]:
 def records(text: str) -> Iterator[list[str]]:
     """RFC 4180 records (double quote, doubled quotes, LF or CRLF line ends).
 
-    Quoted CR and LF characters are kept as written.  Completely empty lines
-    carry no record and are skipped.
+    Quoted CR and LF characters are kept as written, and so is a CR without LF
+    anywhere, which ends no record.  Fields may be of any length.  Completely
+    empty lines carry no record and are skipped.
     """
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    # The reader would end a record at a lone CR, so another character stands in for it.
+    lone = re.compile("\r(?!\n)")
+    stand_in = next(x for x in map(chr, range(0xE000, 0x110000)) if x not in text) if lone.search(text) else None
+    if stand_in:
+        text = lone.sub(stand_in, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                         doublequote=True, strict=False)
     for rec in reader:
         if rec:
-            yield rec
+            yield [x.replace(stand_in, "\r") for x in rec] if stand_in else rec
 
 
 def parse_csv(content: bytes) -> tuple[list[str], list[list[str]]]:

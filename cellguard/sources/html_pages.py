@@ -192,7 +192,7 @@ def import_pages(pages: DataFrame) -> DataFrame:
                 try:
                     recs = stripped_records(decode_cp1252(body))
                 except Exception as exc:  # a broken page becomes an error row
-                    rows.append((int(pid), name, 0, None, f"unreadable: {exc}"[:500]))
+                    rows.append((int(pid), name, 0, None, f"unreadable: {exc}"))
                     continue
                 if recs is None:
                     rows.append((int(pid), name, 0, None, "no grid"))

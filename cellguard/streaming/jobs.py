@@ -27,16 +27,20 @@ SPEC = REGISTRY
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def registry_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
+def registry_stream(spark: SparkSession, folder: str, files_per_trigger: int = 100,
                     name: str = "school_rows") -> DataFrame:
-    """Files of ``folder`` named like ``<name>*.parquet``, read as a stream.
+    """The table ``<name>.parquet`` of ``folder``, a file or a folder of part files, read as a stream.
 
-    New files that land in the folder are picked up by later micro-batches;
+    Part files that land in the table later are picked up by later micro-batches;
     ``files_per_trigger`` bounds the work of one micro-batch.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+    folder = folder.rstrip("/")
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        # A file stream takes a folder only, so a table in one file is picked out of its own by its full name.
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return stream.parquet(f"{folder}/{name}.parquet")
 
 
 def run_to_end(query_builder, checkpoint: str):

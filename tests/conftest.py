@@ -15,10 +15,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .getOrCreate())
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellguard-test-")).getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellguard-test-"))
     yield session
     session.stop()
 

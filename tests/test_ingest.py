@@ -112,3 +112,9 @@ def test_consolidate_counts_every_input_row(spark, small):
     csv_rows = ingest.load_csv_extracts(spark, small).count()
     pages = ingest.import_saved_pages(spark, small).filter(F.col("error").isNull()).count()
     assert ingest.consolidate_extracts(spark, small).count() == csv_rows + pages
+
+
+def test_csv_keeps_long_fields_and_lone_carriage_returns():
+    from cellguard.sources.csv_text import records
+    long = "x" * 140_000
+    assert list(records(f'a,"{long}"\r\nb\rc,"d\r\ne\rf"\n')) == [["a", long], ["b\rc", "d\r\ne\rf"]]

@@ -26,3 +26,17 @@ def test_stream_counts_equal_batch_counts(spark, small, out_dir):
     assert same(d, jobs.arrivals_by_day(rows))
     again = jobs.run_arrivals_by_day(spark, small, f"{out_dir}/d")
     assert same(again, d)
+
+
+def test_streams_read_a_table_of_part_files_and_go_on_with_new_ones(spark, small, out_dir):
+    rows = read_table(spark, small, "school_rows")
+    first, second = rows.filter("row_id % 5 > 0"), rows.filter("row_id % 5 = 0")
+    first.repartition(4, "row_id").write.parquet(f"{out_dir}/t/school_rows.parquet")
+    second.write.parquet(f"{out_dir}/t/school_rows_old.parquet")  # a neighbour that is no part of the table
+    assert same(jobs.run_ingest_quality(spark, f"{out_dir}/t", f"{out_dir}/q"), jobs.ingest_quality(first))
+    assert same(jobs.run_arrivals_by_day(spark, f"{out_dir}/t", f"{out_dir}/d"), jobs.arrivals_by_day(first))
+    assert jobs.run_stream_clean(spark, f"{out_dir}/t", f"{out_dir}/c").count() == first.count()
+    second.write.mode("append").parquet(f"{out_dir}/t/school_rows.parquet")
+    assert same(jobs.run_ingest_quality(spark, f"{out_dir}/t", f"{out_dir}/q"), jobs.ingest_quality(rows))
+    assert same(jobs.run_arrivals_by_day(spark, f"{out_dir}/t", f"{out_dir}/d"), jobs.arrivals_by_day(rows))
+    assert jobs.run_stream_clean(spark, f"{out_dir}/t", f"{out_dir}/c").count() == rows.count()

@@ -44,3 +44,11 @@ def test_sentinels(spark):
 def test_strip_py_matches_column_strip(spark):
     samples = ["  a ", " b\t", "​c", "　d ", "e"]
     assert [T.strip_py(s) for s in samples] == values(spark, samples, T.strip)
+
+
+def test_hangul_syllables_fold_to_their_letters(spark):
+    import unicodedata
+    words = ["한국 학교", "가", "힣", "É 값"]
+    df = spark.createDataFrame([(w,) for w in words], "v string")
+    want = ["".join(x for x in unicodedata.normalize("NFD", w) if unicodedata.category(x) != "Mn") for w in words]
+    assert [r[0] for r in df.select(T.fold_accents("v")).collect()] == want
