@@ -50,6 +50,7 @@ DEFAULT_SENTINELS = (
 DEFAULT_MOJIBAKE_LETTERS = "ÀÂÃÈËÌÏÒÙ"
 
 CODE_PATTERN = rf"\A{DIGIT}{{2}}-{DIGIT}{{2}}-{DIGIT}{{4}}-{DIGIT}{{2}}\z"
+DISTRICT_PATTERN = rf"\A{DIGIT}{{2}}-{DIGIT}{{3}}\z"
 PHONE_PATTERN = rf"\A{DIGIT}{{8}}\z"
 # Separators between two numbers in one phone cell: comma, slash, semicolon,
 # a hyphen with one whitespace character on each side, or a hyphen between

@@ -134,6 +134,12 @@ DETECTORS: tuple[Detector, ...] = (
     Detector("code_format", _code_format, role="key", stripped=True),
 )
 
+
+def pattern_detector(problem: str, pattern: str) -> Detector:
+    """A detector of present values that do not have ``pattern`` after stripping."""
+    return Detector(problem, lambda v, spec: _present() & ~_stripped().rlike(pattern), stripped=True)
+
+
 DETECTOR_BY_PROBLEM = {d.problem: d for d in DETECTORS}
 
 # Problems that count as "format" problems in the quality scorecard.
@@ -167,10 +173,13 @@ def with_dominant(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.join(dom, ["column", "value"], "left")
 
 
-def flag_cells(cells: DataFrame, spec: TableSpec, problems: Sequence[str] | None = None,
+def flag_cells(cells: DataFrame, spec: TableSpec, problems: Sequence[str | Detector] | None = None,
                by: Sequence[str] = ()) -> DataFrame:
-    """Evaluate detectors on each distinct value and explode the hits."""
-    chosen = [DETECTOR_BY_PROBLEM[p] for p in problems] if problems else list(DETECTORS)
+    """Evaluate detectors on each distinct value and explode the hits.
+
+    ``problems`` names built-in detectors or holds a caller's own.
+    """
+    chosen = [p if isinstance(p, Detector) else DETECTOR_BY_PROBLEM[p] for p in problems or DETECTORS]
     if any(d.problem == "spelling_variants" for d in chosen):
         cells = with_dominant(cells, by)
     v = F.col("value")

@@ -52,6 +52,13 @@ multi_phone_finding = _finding_for("multiple_phones")
 code_format_finding = _finding_for("code_format")
 
 
+def district_format_finding(spark: SparkSession, folder: str) -> DataFrame:
+    """Supervision districts without the two-three digit pattern: cases and first example."""
+    cells = C.cells(registry_rows(spark, folder), ["district"], SPEC.row_id)
+    flags = D.flag_cells(cells, SPEC, [D.pattern_detector("district_format", T.DISTRICT_PATTERN)])
+    return D.findings(flags).select("column", "problem", "cases", "example")
+
+
 def detect_problems(cells: DataFrame) -> DataFrame:
     return D.findings(D.flag_cells(cells, SPEC)).select("column", "problem", "cases", "example")
 
@@ -68,6 +75,32 @@ def findings_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return D.findings(flags, by=("source",)).select("source", "column", "problem", "cases")
 
 
+def batch_findings(rows: DataFrame) -> DataFrame:
+    """Findings per extraction batch, beside the sums over the source's earlier batches.
+
+    Earlier sums come from windows over one row per batch (and problem), not over the registry.
+    """
+    by = ("batch_id", "source")
+    cells = C.cells(rows, SPEC.columns, SPEC.row_id, by)
+    found = D.findings(D.flag_cells(cells, SPEC, by=by), by=by)
+
+    def earlier(total: str, *within: str):
+        w = (Window.partitionBy("source", *within).orderBy(F.unix_micros("extracted_at"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(F.sum(total).over(w), F.lit(0))
+
+    batches = (rows.groupBy(*by).agg(F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("rows"))
+               .withColumn("earlier_rows", earlier("rows")))
+    return (found.join(batches, list(by)).withColumn("earlier_cases", earlier("cases", "column", "problem"))
+            .select("batch_id", "source", "extracted_at", "column", "problem", "cases", "rows",
+                    "earlier_cases", "earlier_rows"))
+
+
+def findings_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every format finding per extraction batch, to see a regression in one download."""
+    return batch_findings(registry_rows(spark, folder, with_load_columns=True))
+
+
 def offending_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged value behind each finding, with its row count."""
     return D.offending_values(D.flag_cells(registry_cells(spark, folder), SPEC))

@@ -77,3 +77,11 @@ def test_findings_by_group_sum_to_totals(spark):
     cl = C.cells(df, REGISTRY.columns, by=("source",))
     by = D.findings(D.flag_cells(cl, REGISTRY, ["edge_whitespace"], by=("source",)), by=("source",))
     assert sorted((r["source"], r["cases"]) for r in by.collect()) == [("X", 1), ("Y", 2)]
+
+
+def test_callers_add_their_own_detector(spark):
+    from cellguard.functions import text as T
+    df = registry(spark, [{"district": d} for d in ["01-002", " 01-002 ", "1-002", "N/A", "", None, "01-002\u200b"]])
+    own = D.pattern_detector("district_format", T.DISTRICT_PATTERN)
+    flags = D.flag_cells(C.cells(df, ["district"]), REGISTRY, [own])
+    assert [tuple(r) for r in D.findings(flags).collect()] == [("district", "district_format", 3, "1-002")]

@@ -55,3 +55,31 @@ def test_merge_is_idempotent_and_equals_whole_snapshot(spark, small, out_dir):
     assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
     again = table.upsert(batch)
     assert again.exceptAll(whole).count() == 0 and table.versions() == [0, 1, 2]
+
+
+def test_changes_between_versions_and_extractions(spark):
+    a, b, c = "01-00-0000-01", "01-00-0000-02", "01-00-0000-03"
+    df = rows(spark, [
+        (1, 1, "A", 0, 1, a, "1"), (2, 1, "A", 0, 1, b, None), (3, 1, "A", 0, 1, "BAD", "x"),
+        (4, 2, "A", 5, 9, a, "2"), (5, 2, "A", 5, 6, a, "overruled"), (6, 2, "A", 5, 6, f" {b}", None),
+        (7, 2, "A", 5, 6, c, "3"),
+        (8, 3, "A", 7, 8, a, "1"), (9, 3, "A", 7, 8, b, ""),
+        (10, 4, "A", 9, 9, "BAD", ""), (11, 5, "A", 11, 11, c, "3"),
+    ])
+    log = {(x["code"], x["extracted_at"].day, x["column"], x["previous_at"].day, x["old_value"], x["new_value"], x["row_id"])
+           for x in S.version_changes(df).collect()}
+    assert log == {(a, 6, "phone", 1, "1", "2", 4), (a, 8, "phone", 6, "2", "1", 8), (b, 8, "phone", 6, None, "", 9)}
+    got = {x["extracted_at"].day: (x["previous_at"] and x["previous_at"].day, *x[3:]) for x in S.extraction_changes(df).collect()}
+    # previous_at, codes, added, removed, changed, unchanged
+    assert got == {1: (None, 2, 2, 0, 0, 0), 6: (1, 3, 1, 0, 1, 1), 8: (6, 2, 0, 1, 2, 0),
+                   10: (8, 0, 0, 2, 0, 0), 12: (10, 1, 1, 0, 0, 0)}
+
+
+def test_findings_per_batch_stand_beside_earlier_batches(spark):
+    from cellguard.plans.profiling import batch_findings
+    code = "01-00-0000-01"
+    df = rows(spark, [(1, 1, "A", 0, 1, "BAD", ""), (2, 1, "A", 0, 1, "WORSE", ""), (3, 2, "A", 5, 1, code, ""),
+                      (4, 3, "A", 7, 1, "BAD", ""), (5, 4, "B", 9, 1, "BAD", "")])
+    got = {x["batch_id"]: (x["cases"], x["rows"], x["earlier_cases"], x["earlier_rows"])
+           for x in batch_findings(df).filter("problem = 'code_format'").collect()}
+    assert got == {1: (2, 2, 0, 0), 3: (1, 1, 2, 3), 4: (1, 1, 0, 0)}
