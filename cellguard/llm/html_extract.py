@@ -61,15 +61,16 @@ class Block(NamedTuple):
     text: str
     tag: str
     link_share: float
-    hint: int  # 1 in a container of content, -1 of boilerplate, 0 unknown
+    hint: int  # 1 in a container of content, -1 if its name speaks of boilerplate, -2 if it surely is, 0 unknown
     path: tuple[int, ...]  # numbers of the enclosing elements
+    depth: int = 0  # how many enclosing elements are named like boilerplate
 
 
 @lru_cache(maxsize=50_000)
 def container_hint(tag: str, attributes: str) -> int:
     """What an element's name and attributes say about the text in it."""
     if tag in BOILERPLATE_TAGS or _UNSEEN.search(attributes):
-        return -1
+        return -2
     if tag in CONTENT_TAGS:
         return 1
     if tag in ("html", "body"):
@@ -84,7 +85,7 @@ def container_hint(tag: str, attributes: str) -> int:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, hint, number
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # element, hint, number, depth
     pieces: list[str] = []
     linked = at = number = 0
     in_link = False
@@ -94,7 +95,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append(Block(text, stack[-1][0], min(1.0, linked / len(text)), stack[-1][1], tuple(s[2] for s in stack)))
+            blocks.append(Block(text, stack[-1][0], min(1.0, linked / len(text)), stack[-1][1], tuple(s[2] for s in stack),
+                                stack[-1][3]))
         linked = 0
 
     for m in _MARKUP.finditer(page):
@@ -118,11 +120,15 @@ def page_blocks(page: str) -> list[Block]:
                 if stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
                     stack.pop()
                 number += 1
-                hint, outer = container_hint(tag, m[4] or ""), stack[-1][1]
-                # The head of a page is boilerplate, that of an article belongs to it; nothing inside boilerplate is content.
+                hint, outer, depth = container_hint(tag, m[4] or ""), stack[-1][1], stack[-1][3]
+                # The head of a page is boilerplate, that of an article belongs to it.
                 if tag == "header":
-                    hint = outer or -1
-                stack.append((tag, -1 if outer < 0 else hint or outer, number))
+                    hint = 1 if outer > 0 else -2
+                depth += hint == -1
+                # Nothing inside boilerplate is content, unless only a name speaks for boilerplate: it may be the whole page's.
+                if outer < 0 and not (outer == -1 and tag in CONTENT_TAGS):
+                    hint = min(outer, hint)
+                stack.append((tag, hint or outer, number, depth))
     pieces.append(page[at:])
     close_block()
     return blocks
@@ -183,17 +189,31 @@ def min_cut(evidence: list[float], ties: dict[tuple[int, int], float]) -> list[b
             room[b][a] += flow
 
 
-def main_text(page: str | None, weights: dict[str, float], hint_weight: float = 6.0, tie: float = 1.0) -> str:
-    """The blocks labelled as content, one per line; ``weights`` come from :func:`train_shapes`."""
+def main_text(page: str | None, weights: dict[str, float], hint_weight: float = 6.0, name_weight: float = 1.0,
+              tie: float = 1.0) -> str:
+    """The blocks labelled as content, one per line; ``weights`` come from :func:`train_shapes`.
+
+    A name that speaks of boilerplate has the lower ``name_weight``, so that shape and neighbours can outvote it.
+    """
     blocks = page_blocks(page or "")
     if not blocks:
         return ""
     marked = any(b.hint > 0 for b in blocks)
+    # Articles deeper in such containers than others are teasers or comments.
+    depth = min((b.depth for b in blocks if b.hint > 0), default=0)
+    looks = [max(-2.0, min(2.0, sum(weights.get(x, 0.0) for x in shape(b)))) for b in blocks]
+    # Names are trusted if a fair part of what looks like content lies outside of the containers they mark.
+    inside, outside = (sum(len(b.text) for b, x in zip(blocks, looks) if b.hint == hint and x > 0) for hint in (-1, 0))
+    trusted = marked or 4 * outside > inside
     evidence, ties, last = [], {}, {}
     for i, b in enumerate(blocks):
-        looks = max(-2.0, min(2.0, sum(weights.get(x, 0.0) for x in shape(b))))
         # On a page that marks its content, text outside of it is probably none.
-        evidence.append(looks + hint_weight * (b.hint if b.hint or not marked else -0.5))
+        hint = -1 if b.hint > 0 and b.depth > depth else b.hint
+        if hint > 0 or hint == -2:
+            named = hint_weight if hint > 0 else -hint_weight
+        else:
+            named = name_weight * hint - (hint_weight / 2 if (trusted if hint else marked) else 0)
+        evidence.append(looks[i] + named)
         if i:
             before = blocks[i - 1].path
             common = sum(x == y for x, y in zip(before, b.path))
@@ -219,8 +239,9 @@ def train_shapes(pages: DataFrame, train_rows: int = 2000, html_column: str = "h
         for batch in batches:
             for page in batch.column("html"):
                 for b in page_blocks(page.as_py() or ""):
-                    for x in (*shape(b), "all") if b.hint else ():
-                        held[x, b.hint] = held.get((x, b.hint), 0) + 1
+                    hint = max(-1, b.hint)
+                    for x in (*shape(b), "all") if hint else ():
+                        held[x, hint] = held.get((x, hint), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in held], pa.string()), pa.array([h for _, h in held], pa.int32()),
                                           pa.array(list(held.values()), pa.int64())], names=["trait", "hint", "n"])
 
