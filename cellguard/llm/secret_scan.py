@@ -4,7 +4,8 @@ Three patterns find assigned passwords and tokens, access keys and long hex
 strings.  Whatever other long string of letters and digits stands in a text is
 judged by two first-order Markov models of characters, one of random strings and
 one of ordinary identifiers: if the log-likelihood ratio per character is above
-the threshold, it is a secret too.
+the threshold, it is a secret too.  Short strings say less, so their threshold is
+higher.  Where a pattern matches within a string, each part beside it is judged.
 
 The models are trained from labelled samples.  By default the random strings are
 digests written in hex, base 32, base 36 and base 64, and the identifiers are the
@@ -32,8 +33,10 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: What the models judge: long runs of the characters that encoded secrets consist of.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: What the models judge: runs of the characters that encoded secrets consist of.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
+#: The least length of a run and of what a pattern leaves of it, and the length from which the lower threshold holds.
+SHORT, LONG = 12, 20
 _FIRST, _LAST = 33, 126
 _WIDTH = _LAST - _FIRST + 1
 
@@ -112,8 +115,23 @@ def train_ratio(samples: DataFrame, strength: float = 5.0) -> list[float]:
     return [x - y for x, y in zip(chances(True), chances(False))]
 
 
-def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.25, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+def _beside(run: Column, found: Column) -> Column:
+    """The parts of a run that no span of ``found`` covers, without separators at their start."""
+    cuts = F.filter(found, lambda b: (b["start"] < run["stop"]) & (run["start"] < b["stop"]))
+    begins = F.concat(F.array(run["start"]), F.transform(cuts, lambda b: b["stop"]))
+    ends = F.concat(F.transform(cuts, lambda b: b["start"]), F.array(run["stop"]))
+
+    def part(begin: Column, end: Column) -> Column:
+        value = F.substring(run["value"], begin - run["start"] + 1, F.greatest(end - begin, F.lit(0)))
+        bare = F.regexp_replace(value, "^[+/_=-]+", "")
+        return F.struct((end - F.length(bare)).alias("start"), end.alias("stop"), run["kind"].alias("kind"), bare.alias("value"))
+
+    return F.when(F.size(cuts) == 0, F.array(run)).otherwise(
+        F.filter(F.zip_with(begins, ends, part), lambda x: F.length(x["value"]) >= SHORT))
+
+
+def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.25, short_threshold: float = 1.0,
+                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with an added column ``secret_spans``: start, stop and kind of each secret, in text order.
 
     ``ratio`` comes from :func:`train_ratio`.  Spans of the models have the kind
@@ -125,7 +143,7 @@ def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.25, i
     def random(value: Column) -> Column:
         pairs = _pairs(value)
         total = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.element_at(table, p + 1))
-        return total > threshold * F.size(pairs)
+        return total > F.when(F.length(value) < LONG, short_threshold).otherwise(threshold) * F.size(pairs)
 
     base = F.concat(*[_spans(text, *p) for p in PATTERNS])
     order = {k: i for i, (k, *_) in enumerate(PATTERNS)}
@@ -136,8 +154,12 @@ def scan_secrets(docs: DataFrame, ratio: list[float], threshold: float = 0.25, i
             rank = F.when(x["kind"] == kind, i).otherwise(rank)
         return F.struct(x["start"].alias("start"), rank.alias("rank"), x["stop"].alias("stop"), x["kind"].alias("kind"))
 
-    more = F.filter(F.col("__candidates"), lambda c: ~F.exists(
-        F.col("__base"), lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"])) & random(c["value"]))
+    # Spans inside another add nothing to what is covered; the others start and end in the same order.
+    outer = F.array_sort(F.filter(F.col("__base"), lambda b: ~F.exists(F.col("__base"), lambda o: (
+        o["start"] <= b["start"]) & (b["stop"] <= o["stop"]) & (b["stop"] - b["start"] < o["stop"] - o["start"]))))
+    parts = F.when(F.size("__base") == 0, F.col("__candidates")).otherwise(
+        F.flatten(F.transform("__candidates", lambda c: _beside(c, outer))))
+    more = F.filter(parts, lambda c: random(c["value"]))
     spans = F.transform(F.array_sort(F.transform(F.concat("__base", more), place)),
                         lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), x["kind"].alias("kind")))
     return (docs.withColumn("__base", base).withColumn("__candidates", _spans(text, "model", CANDIDATE, 0, 1))
