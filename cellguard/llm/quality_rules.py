@@ -5,10 +5,11 @@ five-word windows.  Lines are normalised and hashed, and for each host the numbe
 of different documents that hold a line is counted.  Lines above the limit are
 boilerplate and are removed; a document that little is left of is rejected.
 
-Copies of one document are not different documents: each text carries a
-signature, the least hash among its three-word sequences, and a line counts once
-per signature.  So a text that was copied a thousand times does not turn into
-boilerplate and vanish altogether.
+Copies of one document are not different documents: a line counts once per
+signature of the text around it, the least hash among the three-word sequences
+outside the line.  So a text that was copied a thousand times does not turn into
+boilerplate and vanish altogether, and a long line does not make the texts that
+share it look like copies.
 
 Odd input: a null text is an empty one and fails for want of words; null is a
 host of its own; rows repeated in full are judged alike; an empty table gives an
@@ -31,7 +32,7 @@ from cellguard.session import materialize
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 _MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-             "signature long, lines array<struct<line: long, words: int>>")
+             "signature long, lines array<struct<line: long, words: int, around: long>>")
 
 
 def line_hash(line: str) -> int:
@@ -72,25 +73,48 @@ def repeated_words(words: np.ndarray, width: int = 5) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
+def signatures(words: np.ndarray, line_of: np.ndarray, lines: list[int]) -> tuple[int, list[int]]:
+    """The signature of a text, and that of the words outside each of its lines; 0 if there are none.
+
+    ``line_of`` has the line of each word.  The text's own signature also takes in what lies
+    outside the line that holds its least sequence, which may be one that many texts share.
+    """
+    if not len(words):
+        return 0, [0] * len(lines)
+    runs = _window_hashes(words, min(3, len(words)))
+    first = int(runs.argmin())
+    least = int(runs[first].astype(np.int64))
+
+    def around(line: int) -> int:
+        outside = line_of != line
+        whole = outside[:-2] & outside[1:-1] & outside[2:]
+        if whole.any():
+            return int(runs[whole].min().astype(np.int64))
+        rest = words[outside]
+        return int(_window_hashes(rest, len(rest))[0].astype(np.int64)) if len(rest) else 0
+
+    touched = {line: around(line) for line in set(line_of[first:first + 3].tolist())}
+    return least ^ (touched[int(line_of[first])] >> 1), [touched.get(line, least) for line in lines]
+
+
 def measure(text: str) -> tuple:
     """The measures of one text, in the order of ``_MEASURES``."""
     words = text.encode().split()
     hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False) if words else np.empty(0, np.uint64)
     lines = [x for x in text.split("\n") if x.strip(SPACES)]
+    keys, lengths = [line_hash(x) for x in lines], [len(x.encode().split()) for x in lines]
     sizes: dict[int, int] = {}
-    for x in lines:
-        h = line_hash(x)
-        sizes[h] = sizes.get(h, 0) + len(x.encode().split())
-    runs = _window_hashes(hashes, min(3, len(words))) if words else hashes
+    for h, n in zip(keys, lengths):
+        sizes[h] = sizes.get(h, 0) + n
+    signature, around = signatures(hashes, np.repeat(np.array(keys, dtype=np.int64), lengths), list(sizes))
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(hashes),
-            int(runs.min().astype(np.int64)) if len(runs) else 0,
-            [{"line": h, "words": n} for h, n in sizes.items()])
+            signature, [{"line": h, "words": n, "around": a} for (h, n), a in zip(sizes.items(), around)])
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in _MEASURES.split(", ", 6)]
-    types = [pa.int64()] * 6 + [pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))]
+    types = [pa.int64()] * 6 + [pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("around", pa.int64())]))]
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -120,10 +144,10 @@ def judge_documents(docs: DataFrame, max_share: float = 0.01, min_documents: int
         docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                     F.col(host_column).cast("string").alias("host"), F.col(text_column).alias("text"))
         .mapInArrow(_measure_batches, f"doc_id {id_type}, text_key long, host string, {_MEASURES}"), "measured")
-    lines = measured.select("doc_id", "text_key", "host", "signature", F.inline("lines"))
+    lines = measured.select("doc_id", "text_key", "host", F.inline("lines"))
     hosts = (measured.select("host", "signature").distinct().groupBy("host")
              .agg(F.count("*").alias("host_documents")))
-    frequent = (lines.select("host", "line", "signature").distinct()
+    frequent = (lines.select("host", "line", "around").distinct()
                 .groupBy("host", "line").agg(F.count("*").alias("documents"))
                 .filter(F.col("documents") >= min_documents)
                 .join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
