@@ -146,17 +146,19 @@ class LanguageModel:
         return out
 
 
-def train_language_model(labelled: DataFrame, buckets: int = 1 << 16, train_rows: int = 20_000,
+def train_language_model(labelled: DataFrame, buckets: int = 1 << 16, language_rows: int = 20_000,
                          text_column: str = "text", label_column: str = "lang") -> LanguageModel:
-    """Count trigrams and scripts per language over a sample of about ``train_rows`` labelled texts.
+    """Count trigrams and scripts over all labelled texts of a language, or a sample of about ``language_rows``.
 
+    Each language has its own sample, so a rare one keeps all its texts.
     The counts are summed by Spark; what reaches the driver has at most
     ``buckets`` rows per language.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")
                            ).filter("text is not null and lang is not null")
-    share = min(1.0, train_rows / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    shares = rows.groupBy("lang").agg((language_rows / F.count("*") * (1 << 30)).alias("below"))
+    sample = (rows.join(F.broadcast(shares), "lang")
+              .filter(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < F.col("below")).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}
