@@ -1,20 +1,21 @@
-"""Score texts with a bigram language model kept in compact, sharded tries.
+"""Score texts with a trigram language model kept in compact, sharded tries.
 
 The corpus is read once, in blocks of documents.  A block sends each shard the
-distinct words and word pairs it needs, with how often they occur in its training
+distinct words, word pairs and triples it needs, with how often they occur in its training
 documents.  The shard adds up the counts of all blocks and builds its part of the
-model: a trie with a level of contexts and a level of successors.  Both levels and
+model: for pairs and for triples a trie with a level of contexts and a level of successors.  Both levels and
 the pointers between them are monotone sequences in Elias-Fano code, probabilities
 are quantised to one byte, and the levels are memory-mapped.  A pair is looked up by
 finding its context and then searching among that context's successors.  The answers go
 back to the blocks, which add up their documents' scores.
 
 So no table of the whole vocabulary is ever held in one place, and a word as
-frequent as you like costs one entry per block.  Pairs are dealt to shards by both
-words, so the successors of a frequent context spread over all shards.
+frequent as you like costs one entry per block.  Pairs and triples are dealt to shards by all
+their words, so the successors of a frequent context spread over all shards.
 
 A pair's probability is its share of the context, smoothed with the word's own
-probability: ``(c(h, w) + strength * p(w)) / (c(h) + strength)``.
+probability: ``(c(h, w) + strength * p(w)) / (c(h) + strength)``.  A triple's is smoothed
+with that of its last two words in the same way; the first word of a text has no triple.
 
 Odd input: a null or empty text consists of the end token; null ids and repeated
 rows are scored like any other row; with no training document all counts are 0.
@@ -116,13 +117,13 @@ class EliasFano:
 
 
 class Trie:
-    """Contexts, their successors and one byte of probability for each pair."""
+    """Contexts, their successors and one byte of probability for each pair of both."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, half: int):
-        """``pairs`` are sorted; each is a context's code and a successor's, of ``half`` bits each."""
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, half: int, words: int = 2):
+        """``pairs`` are sorted; each is the codes of ``words`` words, the successor last, of ``half`` bits each."""
         self.half = half
         contexts, first = np.unique(pairs >> np.uint64(half), return_index=True)
-        self.contexts = EliasFano(contexts, 1 << half)
+        self.contexts = EliasFano(contexts, 1 << half * (words - 1))
         # Successors count on from context to context, which makes them one monotone sequence.
         place = np.repeat(np.arange(len(contexts), dtype=np.uint64), np.diff(np.append(first, len(pairs))))
         successors = pairs & np.uint64((1 << half) - 1)
@@ -153,7 +154,7 @@ def restored(codes: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """The tokens of some documents, with their distinct words and pairs in order of shard."""
+    """The tokens of some documents, with their distinct words, pairs and triples in order of shard."""
 
     def __init__(self, texts: list[str | None], train: np.ndarray, shards: int):
         split = [(x or "").encode().lower().split() for x in texts]
@@ -167,14 +168,23 @@ class Block:
         codes[ends] = END
         before = np.concatenate([[START], codes[:-1]])
         before[ends[:-1] + 1] = START
-        self.half = half_bits(shards)
-        part = np.uint64((1 << self.half) - 1)
-        context, word = (before * _MIX) >> np.uint64(24), (codes * _MIX) >> np.uint64(24)
-        shard = ((((before ^ (codes * _MIX)) * _MIX) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        pair = (shard << np.uint64(2 * self.half)) | ((context & part) << np.uint64(self.half)) | (word & part)
+        earlier = np.concatenate([[START], before[:-1]])
+        earlier[ends[:-1] + 1] = START
+
+        def keys_of(*words: np.ndarray) -> np.ndarray:
+            """The shard of each run of words, then the codes of its words."""
+            bits, mixed = code_bits(shards, len(words)), words[0]
+            for w in words[1:]:
+                mixed = (mixed ^ (w * _MIX)) * _MIX
+            out = ((mixed >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+            for w in words:
+                out = (out << np.uint64(bits)) | (((w * _MIX) >> np.uint64(24)) & np.uint64((1 << bits) - 1))
+            return out
+
         trained = np.repeat(train, self.sizes)
         self.levels = []
-        for keys in (codes, pair):
+        for words in ((codes,), (before, codes), (earlier, before, codes)):
+            keys = keys_of(*words) if len(words) > 1 else codes
             distinct, place = np.unique(keys, return_inverse=True)
             counts = np.bincount(place[trained], minlength=len(distinct))
             self.levels.append((distinct, place.astype("<u4"), counts.astype("<u4")))
@@ -184,20 +194,21 @@ class Block:
     def requests(self, shards: int) -> Iterator[dict]:
         """What each shard is asked: its keys in order, and their counts in this block."""
         for level, (keys, _, counts) in enumerate(self.levels, 1):
-            of = word_shard(keys, shards) if level == 1 else (keys >> np.uint64(2 * self.half)).astype(np.int64)
+            bits = level * code_bits(shards, level)
+            of = word_shard(keys, shards) if level == 1 else (keys >> np.uint64(bits)).astype(np.int64)
             cut = np.flatnonzero(np.diff(of, prepend=-1))
             for a, z in zip(cut, np.append(cut[1:], len(keys))):
-                # 56 bits tell all words apart; of a pair's key the shard is known.
-                own = keys[a:z] >> np.uint64(8) if level == 1 else keys[a:z] & np.uint64((1 << 2 * self.half) - 1)
+                # 56 bits tell all words apart; of the other keys the shard is known.
+                own = keys[a:z] >> np.uint64(8) if level == 1 else keys[a:z] & np.uint64((1 << bits) - 1)
                 yield {"shard": int(of[a]), "level": level, "keys": _packed(own), "counts": _packed(counts[a:z])}
 
 
-def half_bits(shards: int) -> int:
-    """Bits for each word of a pair, so that shard and pair fit into 64.
+def code_bits(shards: int, words: int) -> int:
+    """Bits for each word of a pair or triple, so that it fits into 64 with its shard.
 
     A shard holds some millions of pairs, so with 20 bits each about one in a million shares its code.
     """
-    return min(20, (64 - shards.bit_length()) // 2)
+    return min(20, (64 - shards.bit_length()) // words)
 
 
 def word_shard(codes: np.ndarray, shards: int) -> np.ndarray:
@@ -209,7 +220,7 @@ def _answer(shards: int):
     def answer(group: pa.Table) -> pa.Table:
         rows = group.select(["block", "level", "keys", "counts"]).to_pylist()
         out, types = [], 0
-        for level in (1, 2):
+        for level in (1, 2, 3):
             own = [r for r in rows if r["level"] == level]
             keys = [_unpacked(r["keys"], "<u8") for r in own]
             if not own:
@@ -220,7 +231,7 @@ def _answer(shards: int):
                 types = int((counts > 0).sum())
                 found = np.split(counts.astype("<u4")[place], np.cumsum([len(k) for k in keys])[:-1])
             else:
-                trie = Trie(distinct[counts > 0], counts[counts > 0], half_bits(shards))
+                trie = Trie(distinct[counts > 0], counts[counts > 0], code_bits(shards, level), level)
                 found = [trie.look_up(k) for k in keys]
             out += [(r["block"], level, _packed(x)) for r, x in zip(own, found)]
         shard = group.column("shard")[0].as_py()
@@ -262,6 +273,7 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
             return pa.RecordBatch.from_pylist([{
                 "block": number, "docs": [{**d, "n_tokens": int(s)} for d, s in zip(docs, own.sizes)],
                 "words": _packed(own.levels[0][1]), "pairs": _packed(own.levels[1][1]),
+                "triples": _packed(own.levels[2][1]),
                 "train_tokens": own.train_tokens, "train_documents": own.train_documents,
                 "requests": list(own.requests(shards))}], schema=schema)
 
@@ -270,7 +282,8 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
             schema = schema or pa.schema([
                 ("block", pa.int64()), ("docs", pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type),
                                                                     ("train", pa.bool_()), ("n_tokens", pa.int64())]))),
-                ("words", pa.binary()), ("pairs", pa.binary()), ("train_tokens", pa.int64()), ("train_documents", pa.int64()),
+                ("words", pa.binary()), ("pairs", pa.binary()), ("triples", pa.binary()),
+                ("train_tokens", pa.int64()), ("train_documents", pa.int64()),
                 ("requests", pa.list_(pa.struct([("shard", pa.int32()), ("level", pa.int32()), ("keys", pa.binary()),
                                                  ("counts", pa.binary())])))])
             sizes = np.cumsum([len(x or "") for x in batch.column("text").to_pylist()])
@@ -288,7 +301,7 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
 
     doc_fields = f"struct<doc_id: {id_type}, train: boolean, n_tokens: long>"
     blocks = materialize(own.mapInArrow(
-        read, f"block long, docs array<{doc_fields}>, words binary, pairs binary, train_tokens long, train_documents long, "
+        read, f"block long, docs array<{doc_fields}>, words binary, pairs binary, triples binary, train_tokens long, train_documents long, "
               "requests array<struct<shard: int, level: int, keys: binary, counts: binary>>"), "blocks")
     answers = materialize(
         blocks.select("block", F.inline("requests")).groupBy("shard")
@@ -302,8 +315,8 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 found = sorted(row["found"].as_py(), key=lambda x: (x["level"], x["shard"]))
-                one, two = (np.concatenate([_unpacked(x["found"], kind) for x in found if x["level"] == n])
-                            for n, kind in ((1, "<u4"), (2, "u1")))
+                one, two, three = (np.concatenate([_unpacked(x["found"], kind) for x in found if x["level"] == n])
+                            for n, kind in ((1, "<u4"), (2, "u1"), (3, "u1")))
                 count = one[_unpacked(row["words"].as_py(), "<u4")].astype(np.float64)
                 pair = restored(two)[_unpacked(row["pairs"].as_py(), "<u4")]
                 about = row["docs"].values
@@ -313,17 +326,23 @@ def score_texts(docs: DataFrame, train: Column, strength: float = 5.0, block_byt
                 context[starts] = documents
                 word = (count + 0.1) / (tokens + 0.1 * (types + 1))
                 # A quantised count may come out a little above its context's.
-                both = (np.minimum(pair, context) + strength * word) / (context + strength)
+                pair = np.minimum(pair, context)
+                both = (pair + strength * word) / (context + strength)
+                # The two words before a word are the pair of the word before.
+                context = np.concatenate([[0], pair[:-1]])
+                context[starts] = 0
+                triple = restored(three)[_unpacked(row["triples"].as_py(), "<u4")]
+                all_three = (np.minimum(triple, context) + strength * both) / (context + strength)
                 total = partial(_sums, starts)
                 yield pa.RecordBatch.from_arrays(
                     [about.field("doc_id"), about.field("train"), about.field("n_tokens"),
                      total((count > 0).astype(np.int64)), pa.array(np.full(len(sizes), tokens)),
-                     total(np.log10(word)), total(np.log10(both))],
+                     total(np.log10(word)), total(np.log10(all_three))],
                     names=["doc_id", "in_training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     back = answers.groupBy(F.col("block").alias("to")).agg(F.collect_list(F.struct("level", "shard", "found")).alias("found"))
-    return (blocks.select("block", "docs", "words", "pairs").join(back, F.col("block") == F.col("to"))
-            .select("docs", "words", "pairs", "found")
+    return (blocks.select("block", "docs", "words", "pairs", "triples").join(back, F.col("block") == F.col("to"))
+            .select("docs", "words", "pairs", "triples", "found")
             .mapInArrow(add_up, f"doc_id {id_type}, in_training boolean, n_tokens long, n_known long, train_tokens long, "
                                 "base_score double, score double")
             .withColumnRenamed("doc_id", id_column))
