@@ -105,20 +105,17 @@ class Shard:
         self.doc, self.weight = np.concatenate(doc)[order], np.concatenate(weight)[order]
         self.starts = np.searchsorted(flat[order], np.arange(int(flat.max()) + 2))
         found = np.diff(self.starts)
-        self.idf = np.log1p((len(docs) - found + 0.5) / (found + 0.5)).astype(np.float32)
-        # A term that only one document holds finds no other.
-        self.telling = np.where(found > 1, self.idf, 0)
+        self.weight *= np.repeat(np.log1p((len(docs) - found + 0.5) / (found + 0.5)).astype(np.float32), found)
+        self.found = found
         self.n = len(docs)
 
-    def nearest(self, seed: int, unused: np.ndarray, query_terms: int = 24) -> np.ndarray:
-        """Unused documents in order of their score for the seed's most telling terms, then by position."""
+    def nearest(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """Unused documents in order of their score for all of the seed's terms, then by position."""
         terms = self.own[seed]
-        if len(terms) > query_terms:
-            terms = terms[np.argpartition(-self.telling[terms], query_terms)[:query_terms]]
         score = np.zeros(self.n, dtype=np.float32)
-        for t in terms:
+        for t in terms[self.found[terms] > 1]:  # a term that only one document holds finds no other
             a, z = self.starts[t], self.starts[t + 1]
-            score[self.doc[a:z]] += self.idf[t] * self.weight[a:z]
+            score[self.doc[a:z]] += self.weight[a:z]
         left = np.flatnonzero(unused)
         return left[np.argsort(-score[left], kind="stable")]
 
