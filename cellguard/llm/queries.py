@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellguard.llm.decontamination import contamination
 from cellguard.llm.html_extract import extract_main_text, train_shapes
 from cellguard.llm.language_id import fold, identify_languages, train_language_model
 from cellguard.llm.mixing import mixing_plan
@@ -109,3 +110,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, repeats counted."""
     return mixing_plan(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark's items, and in which items."""
+    return contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join("near_items", ",").alias("near_items"))
