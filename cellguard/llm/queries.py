@@ -18,8 +18,10 @@ from cellguard.llm.mixing import mixing_plan
 from cellguard.llm.near_duplicates import near_duplicate_classes
 from cellguard.llm.ngram_lm import score_texts
 from cellguard.llm.packing import pack_documents
+from cellguard.llm.phrases import mine_phrases
 from cellguard.llm.quality_rules import judge_documents
 from cellguard.llm.secret_scan import identifiers, random_strings, scan_secrets, train_ratio
+from cellguard.llm.source_divergence import audit_sources
 from cellguard.llm.topk_search import top_k, usable
 from cellguard.llm.url_filter import judge_urls
 
@@ -118,3 +120,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.array_join("near_items", ",").alias("near_items"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and which terms set each apart."""
+    return audit_sources(_table(spark, folder, "documents"))
