@@ -52,7 +52,7 @@ def index_documents(docs: DataFrame, terms: DataFrame, id_column: str = "doc_id"
     """Postings ``doc, position, term`` of the given terms, and one behind the end of each document."""
     texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version")).alias("doc"),
                         F.concat(words_of(F.col(text_column)), F.array(F.lit(END))).alias("words"))
-    wanted = terms.select("term").union(docs.sparkSession.createDataFrame([(END,)], "term string")).distinct()
+    wanted = terms.select("term").union(docs.sparkSession.range(1).select(F.lit(END).alias("term"))).distinct()
     return materialize(texts.select("doc", F.posexplode("words").alias("position", "term"))
                        .join(wanted, "term", "left_semi"), "postings")
 
