@@ -216,8 +216,21 @@ def recount(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def term_places(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``lang, place, term`` for every term of the vocabulary."""
-    found = recount(terms.select("lang", F.col("term").alias("source"), F.col("term").alias("text")), vocabulary)
-    return found.select("lang", "place", F.col("source").alias("term"))
+    found = terms.sparkSession.createDataFrame([], "lang string, place long, term string")
+    for load in _loads(vocabulary):
+        shared = terms.sparkSession.sparkContext.broadcast(load)
+
+        def find(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for tables in _tables(batches, lambda table, term: table.update((term,))):
+                for (lang,), table in tables.items():
+                    part, place = locate(shared.value[lang], list(table))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(part), pa.string()), pa.array(place), pa.array(part, pa.string())],
+                        ["lang", "place", "term"])
+
+        found = found.unionByName(terms.filter(F.col("lang").isin(list(load))).select("lang", "term")
+                                  .mapInArrow(find, found.schema).filter("place >= 0"))
+    return found
 
 
 def _share(n: Column, total: Column, size: Column) -> Column:
