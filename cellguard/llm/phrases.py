@@ -30,6 +30,7 @@ from cellguard.session import materialize
 
 PIECE_END, BLANK = r"[.,;:!?\x0A-\x0D]+", r"[^\x20\x09]+"
 TABLE_ROWS = 400_000  # sequences that a task counts before it hands them on
+SHARES = 32
 UNKNOWN = "und"
 
 
@@ -86,19 +87,18 @@ def node_flows(edges: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """Every sequence of up to ``max_words`` words that occurs often enough: ``lang, words, size, n``.
 
     The flow of a sequence is the sum over all edges and piece ends that start with it, taken
-    from the sequences one word longer.
+    from the sequences one word longer.  Of these, only the frequent ones are kept on the way.
+    The flow of the sequence without words, size 0, is the number of words of the language.
     """
-    sized = edges.withColumn("size", _n_words(F.col("words")))
-    flow = sized.filter(F.col("size") == max_words)
-    found = flow.filter(F.col("n") >= min_count)
-    for size in range(max_words - 1, 0, -1):
-        flow = (flow.select("lang", _first(F.col("words"), size).alias("words"), "n")
-                .unionByName(sized.filter(F.col("size") == size).select("lang", "words", "n"))
-                .groupBy("lang", "words").agg(F.sum("n").alias("n")).withColumn("size", F.lit(size)))
-        if size > 1:
-            flow = materialize(flow, "flows")
-        found = found.unionByName(flow.filter(F.col("n") >= min_count))
-    return found
+    flows = edges.withColumn("size", _n_words(F.col("words")))
+    for size in range(max_words, 0, -1):
+        same = F.struct("words", "size", "n")
+        shorter = F.struct(_first(F.col("words"), size - 1).alias("words"), (F.col("size") - 1).alias("size"), "n")
+        onward = (F.when(F.col("size") != size, F.array(same))
+                  .when(F.col("n") >= min_count, F.array(same, shorter)).otherwise(F.array(shorter)))
+        flows = (materialize(flows.select("lang", F.inline(onward)), "flows")
+                 .groupBy("lang", "words", "size").agg(F.sum("n").alias("n")))
+    return flows.filter((F.col("n") >= min_count) | (F.col("size") == 0))
 
 
 def compact_paths(flows: DataFrame, max_words: int) -> DataFrame:
@@ -164,7 +164,7 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     It is dropped if a longer one that holds it occurs ``covered_percent`` of its times or more.
     ``n`` counts the language's words, ``passage_words`` those of the path that the phrase lies on.
     """
-    edges = materialize(count_edges(docs, max_words, text_column, lang_column), "edges")
+    edges = count_edges(docs, max_words, text_column, lang_column)
     flows = materialize(node_flows(edges, max_words, min_count), "frequent-flows")
     paths = compact_paths(flows, max_words)
     lengths = paths.join(paths.groupBy("lang", "path").agg((F.max("place") + max_words).alias("passage_words")),
@@ -177,9 +177,13 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     covers = inner.groupBy("lang", "words").agg(F.max("cover").alias("cover"))
     kept = (candidates.join(covers, ["lang", "words"], "left")
             .filter(F.coalesce(F.col("cover") * 100 < F.col("n") * covered_percent, F.lit(True))).drop("cover"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "words")
-    totals = edges.groupBy("lang").agg(F.sum("n").alias("total"))
-    return (_cuts(kept, flows, max_words).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    order = (F.desc("score"), F.desc("n"), "words")
+    totals = flows.filter("size = 0").select("lang", F.col("n").alias("total"))
+    share = F.pmod(F.xxhash64("words"), F.lit(SHARES))  # each share's best first, so that no task sorts a whole language
+    in_share = F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return (_cuts(kept, flows, max_words).withColumn("rank", in_share).filter(F.col("rank") <= top)
+            .withColumn("rank", rank).filter(F.col("rank") <= top)
             .join(totals, "lang").join(lengths, ["lang", "words"], "left")
             .select("lang", F.col("rank").cast("long").alias("rank"), F.col("words").alias("phrase"), F.col("n").alias("a"),
                     "l", "r", F.col("total").alias("n"), "score",
