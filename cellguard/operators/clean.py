@@ -21,11 +21,15 @@ split_phones            the stripped head of a multi-number cell, if valid;
 ``unify_variants`` is the one table-level rule: it rewrites each minority
 spelling to the dominant spelling of its canonical key, with the map learned
 from the values as they stand when the rule runs.
+
+A caller's own rules (:class:`Rule` with ``apply`` and ``columns``) run as the last
+steps.  They are counted in the change log like all others, and wherever a function
+takes ``extra`` it takes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -94,10 +98,15 @@ def split_phone(c: Column) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class Rule:
+    """A cleaning rule.  The planned ones have their code in this module; a caller's own
+    rule brings ``apply``, a function of the cell's value, and the ``columns`` it cleans.
+    """
     name: str
     problem: str
     rationale: str
     risk: str
+    apply: Callable[[Column], Column] | None = None
+    columns: tuple[str, ...] = ()
 
 
 RULES = {r.name: r for r in (
@@ -161,9 +170,16 @@ MANUAL_REVIEW = (
 )
 
 
-def plan(spec: TableSpec) -> list[tuple[str, str]]:
-    """``(column, rule)`` for every planned rule, in column order then step order."""
-    return [(c, r) for c in spec.columns for r in PLAN_BY_ROLE[spec.roles[c]]]
+def plan(spec: TableSpec, extra: Sequence[Rule] = ()) -> list[tuple[str, str]]:
+    """``(column, rule)`` for every planned rule, in column order then step order; then a caller's own."""
+    for rule in extra:
+        unknown = [c for c in rule.columns if c not in spec.columns]
+        if rule.apply is None or unknown or rule.name in RULES:
+            raise ValueError(f"rule {rule.name!r} needs a new name, a function and columns of the table, not {unknown}")
+    if len({rule.name for rule in extra}) < len(extra):
+        raise ValueError("rules need different names")
+    return [(c, r) for c in spec.columns for r in PLAN_BY_ROLE[spec.roles[c]]] + \
+        [(c, rule.name) for rule in extra for c in rule.columns]
 
 
 def single_rule(rule: str, c: Column, spec: TableSpec) -> Column:
@@ -272,13 +288,17 @@ class ValueChain:
 
     ``after[step]`` holds each value after that step and ``before[step]`` the
     value the step started from; a step leaves the columns it does not target
-    unchanged.  ``tail`` holds the overflow of the phone split.
+    unchanged.  ``tail`` holds the overflow of the phone split, ``final`` the value after
+    all steps, ``variants`` the spelling map that was learned on the way.
     """
     frame: DataFrame
     before: dict[str, str]
     after: dict[str, str]
     tail: str | None
     spec: TableSpec
+    final: str = "value"
+    variants: DataFrame | None = None
+    extra: Sequence[Rule] = ()
 
 
 def _targets(spec: TableSpec, step: str) -> list[str]:
@@ -294,7 +314,7 @@ def _learn_variants(frame: DataFrame, value: str, targets: Sequence[str]) -> Dat
 
 def value_chain(cl: DataFrame, spec: TableSpec, until: str | None = None,
                 max_broadcast_rows: int = MAX_BROADCAST_MAP_ROWS,
-                steps: Sequence[str] = STEP_ORDER) -> ValueChain:
+                steps: Sequence[str] = STEP_ORDER, extra: Sequence[Rule] = ()) -> ValueChain:
     """Run the cleaning sequence on each distinct ``(column, value)`` of ``cl``.
 
     ``until`` stops after that step; steps not in ``steps`` are skipped.  The
@@ -302,16 +322,17 @@ def value_chain(cl: DataFrame, spec: TableSpec, until: str | None = None,
     unify_variants, weighted by their row counts, exactly as the row-wise
     cleaner learns it.
     """
+    plan(spec, extra)
     frame = cl.select("column", "value", "n")
-    prev, before, after, tail = "value", {}, {}, None
+    prev, before, after, tail, variants = "value", {}, {}, None, None
     for step in STEP_ORDER:
         targets = _targets(spec, step) if step in steps else []
         if targets:
             name = f"_after_{step}"
             in_targets = F.col("column").isin(targets)
             if step == "unify_variants":
-                mapping = checked_map(_learn_variants(frame, prev, targets), max_broadcast_rows)
-                m = mapping.select(F.col("column").alias("_m_column"), F.col("variant").alias("_m_variant"),
+                variants = checked_map(_learn_variants(frame, prev, targets), max_broadcast_rows)
+                m = variants.select(F.col("column").alias("_m_column"), F.col("variant").alias("_m_variant"),
                                    F.col("dominant").alias("_m_dominant"))
                 frame = (frame.join(m, (F.col("column") == F.col("_m_column"))
                                     & (F.col(prev) == F.col("_m_variant")), "left")
@@ -328,7 +349,12 @@ def value_chain(cl: DataFrame, spec: TableSpec, until: str | None = None,
             before[step], after[step], prev = prev, name, name
         if step == until:
             break
-    return ValueChain(frame, before, after, tail, spec)
+    for rule in extra:
+        name = f"_after_{rule.name}"
+        frame = frame.withColumn(name, F.when(F.col("column").isin(list(rule.columns)), rule.apply(F.col(prev)))
+                                 .otherwise(F.col(prev)))
+        before[rule.name], after[rule.name], prev = prev, name, name
+    return ValueChain(frame, before, after, tail, spec, prev, variants, extra)
 
 
 def checked_map(mapping: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_MAP_ROWS) -> DataFrame:
@@ -357,9 +383,7 @@ def chain_change_log(chain: ValueChain) -> DataFrame:
     """
     spec = chain.spec
     sums = []
-    for step in STEP_ORDER:
-        if step not in chain.after:
-            continue
+    for step in chain.after:
         changed = ~F.col(chain.before[step]).eqNullSafe(F.col(chain.after[step]))
         sums.append(F.sum(F.when(changed, F.col("n")).otherwise(0)).alias(step))
     if chain.tail:
@@ -367,15 +391,24 @@ def chain_change_log(chain: ValueChain) -> DataFrame:
     per_column = chain.frame.groupBy("column").agg(*sums)
     steps = [c for c in per_column.columns if c != "column"]
     long = per_column.unpivot(["column"], steps, "transformation", "cases")
-    planned = chain.frame.sparkSession.createDataFrame(plan(spec), "column string, transformation string")
+    planned = chain.frame.sparkSession.createDataFrame(plan(spec, chain.extra), "column string, transformation string")
     counts = (long.join(F.broadcast(planned), ["column", "transformation"], "inner")
               .filter(F.col("cases") > 0))
-    return change_log_from_long(counts)
+    return change_log_from_long(counts, chain.extra)
 
 
-def change_log_of(df: DataFrame, spec: TableSpec) -> DataFrame:
+def change_log_of(df: DataFrame, spec: TableSpec, extra: Sequence[Rule] = ()) -> DataFrame:
     """The change log of cleaning ``df`` in sequence, counted on distinct values."""
-    return chain_change_log(value_chain(build_cells(df, spec.columns, spec.row_id), spec))
+    return chain_change_log(value_chain(build_cells(df, spec.columns, spec.row_id), spec, extra=extra))
+
+
+def cleaned_cells(chain: ValueChain) -> DataFrame:
+    """The ``cells`` table of the cleaned columns, from the chain of the raw one.
+
+    ``first_row`` is null: the chain knows values, not rows.
+    """
+    return (chain.frame.groupBy("column", F.col(chain.final).alias("value")).agg(F.sum("n").alias("n"))
+            .withColumn("first_row", F.lit(None).cast("long")))
 
 
 # --------------------------------------------------------------------------
@@ -392,14 +425,18 @@ class Staged:
     before: dict[tuple[str, str], str]
     final: dict[str, str]
     spec: TableSpec
+    extra: Sequence[Rule] = ()
 
 
-def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) -> Staged:
-    """Apply every planned rule in step order, each on the previous output.
+def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER, extra: Sequence[Rule] = (),
+          variants: DataFrame | None = None) -> Staged:
+    """Apply every planned rule in step order, each on the previous output, then a caller's own.
 
     ``steps`` may leave some steps out (the streaming cleaner defers
-    ``unify_variants`` until the whole table's spellings are known).
+    ``unify_variants`` until the whole table's spellings are known).  ``variants`` is
+    the spelling map, if it has been learned already (see :class:`ValueChain`).
     """
+    plan(spec, extra)
     current = {c: c for c in spec.columns}
     after, before = {}, {}
     frame = df.select(spec.row_id, *spec.columns)
@@ -408,7 +445,7 @@ def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) ->
         if not targets:
             continue
         if step == "unify_variants":
-            mapping = learned_variant_map(df, spec, steps)
+            mapping = learned_variant_map(df, spec, steps) if variants is None else variants
             frame, names = apply_variant_map(frame, mapping, targets, current, spec.row_id)
         else:
             names, exprs = {}, {}
@@ -427,10 +464,15 @@ def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER) ->
             before[(c, step)] = current[c]
             after[(c, step)] = names[c]
             current[c] = names[c]
+    for rule in extra:
+        names = {c: f"_{c}__{rule.name}" for c in rule.columns}
+        frame = frame.withColumns({names[c]: rule.apply(F.col(current[c])) for c in rule.columns})
+        for c in rule.columns:
+            before[(c, rule.name)], after[(c, rule.name)], current[c] = current[c], names[c], names[c]
     final = dict(current)
     for c in spec.phones:
         final[spec.overflow(c)] = after.get((c, "derive_phone_2"))
-    return Staged(frame, after, before, final, spec)
+    return Staged(frame, after, before, final, spec, extra)
 
 
 def clean_table(staged: Staged) -> DataFrame:
@@ -446,7 +488,7 @@ def clean_table(staged: Staged) -> DataFrame:
 def changed_cells(staged: Staged) -> list[tuple[str, Column]]:
     """``(column|rule, changed?)`` per planned (column, rule) of the sequence."""
     out = []
-    for c, rule in plan(staged.spec):
+    for c, rule in plan(staged.spec, staged.extra):
         if (c, rule) not in staged.after:
             continue
         a = F.col(staged.after[(c, rule)])
@@ -463,22 +505,22 @@ def change_count_exprs(staged: Staged) -> list[Column]:
     return [F.count_if(changed).alias(name) for name, changed in changed_cells(staged)]
 
 
-def change_log_from_counts(counts: DataFrame, spark) -> DataFrame:
+def change_log_from_counts(counts: DataFrame, spark, extra: Sequence[Rule] = ()) -> DataFrame:
     """Turn the one-row wide count table into log rows, leaving out zeros."""
     names = counts.columns
     long = counts.unpivot([], names, "entry", "cases").filter(F.col("cases") > 0)
     parts = F.split("entry", r"\|")
     long = long.select(F.get(parts, 0).alias("column"), F.get(parts, 1).alias("transformation"),
                        F.col("cases"))
-    return change_log_from_long(long)
+    return change_log_from_long(long, extra)
 
 
-def change_log_from_long(counts: DataFrame) -> DataFrame:
+def change_log_from_long(counts: DataFrame, extra: Sequence[Rule] = ()) -> DataFrame:
     """Log rows from ``column, transformation, cases``, with each rule's problem
     and rationale."""
     spark = counts.sparkSession
     meta = spark.createDataFrame(
-        [(r.name, r.problem, r.rationale) for r in RULES.values()],
+        [(r.name, r.problem, r.rationale) for r in (*RULES.values(), *extra)],
         "transformation string, problem string, rationale string")
     return (counts.withColumn("cases", F.col("cases").cast("long"))
             .join(F.broadcast(meta), "transformation", "left")
@@ -509,14 +551,14 @@ def observed_change_counts(staged: Staged) -> Observed:
     entries = changed_cells(staged)
     obs = Observation("cleaning_changes")
     frame = staged.frame.observe(obs, *[F.count_if(ch).alias(n) for n, ch in entries])
-    staged_observed = Staged(frame, staged.after, staged.before, staged.final, staged.spec)
+    staged_observed = Staged(frame, staged.after, staged.before, staged.final, staged.spec, staged.extra)
     return Observed(staged_observed, obs, [n for n, _ in entries])
 
 
 def change_log(staged: Staged) -> DataFrame:
     """Cells changed per (column, rule) against the previous step's output."""
     counts = staged.frame.agg(*change_count_exprs(staged))
-    return change_log_from_counts(counts, staged.frame.sparkSession)
+    return change_log_from_counts(counts, staged.frame.sparkSession, staged.extra)
 
 
 def rule_catalog(spark, spec: TableSpec) -> DataFrame:

@@ -47,6 +47,7 @@ class Detector:
     predicate: Callable[[Column, TableSpec], Column]
     role: str | None = None       # only columns of this role, or all
     stripped: bool = False        # report the stripped value
+    columns: tuple[str, ...] = ()  # only these columns, or all
 
 
 # Shared per-value inputs of the predicates, computed once per distinct value
@@ -135,6 +136,12 @@ DETECTORS: tuple[Detector, ...] = (
 )
 
 
+def character_detector(problem: str, characters: str, columns: Sequence[str] = ()) -> Detector:
+    """A detector of present values that hold one of ``characters``."""
+    letters = "".join(f"\\x{{{ord(ch):x}}}" for ch in characters)
+    return Detector(problem, lambda v, spec: _present() & v.rlike(f"[{letters}]"), columns=tuple(columns))
+
+
 def pattern_detector(problem: str, pattern: str) -> Detector:
     """A detector of present values that do not have ``pattern`` after stripping."""
     return Detector(problem, lambda v, spec: _present() & ~_stripped().rlike(pattern), stripped=True)
@@ -186,6 +193,8 @@ def flag_cells(cells: DataFrame, spec: TableSpec, problems: Sequence[str | Detec
     hits = []
     for d in chosen:
         cond = d.predicate(v, spec)
+        if d.columns:
+            cond = F.col("column").isin(list(d.columns)) & cond
         if d.role is not None:
             targets = spec.with_role(d.role)
             if not targets:
