@@ -11,6 +11,7 @@ that survived the JVM-side blocking and bounded-Levenshtein prefilter.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column
@@ -59,6 +60,28 @@ def indel_bound(total_len: Column, threshold: float) -> Column:
     return F.floor((total_len.cast("long") * (100 * q - p)) / (100 * q)).cast("int")
 
 
+# Characters counted by a signature, in its two halves; digits share places.
+_COUNTED = (tuple("ABCDEFGHIJKLMNOP"), (*"QRSTUVWXYZ", "01", "23", "45", "67", "89"))
+
+
+def letter_signature(key: Column) -> Column:
+    """Two 64-bit numbers that say how often a key holds each letter and digit, up to four times.
+
+    A character occurring ``n`` times sets ``min(n, 4)`` of its four bits, so inserting or
+    deleting one character changes at most one bit of the signature.
+    """
+    def bits(characters: str, place: int) -> Column:
+        n = F.least(F.length(key) - F.length(F.translate(key, characters, "")), F.lit(4))
+        return F.shiftleft(F.element_at(F.array(*[F.lit((1 << i) - 1).cast("long") for i in range(5)]), n + 1), 4 * place)
+
+    return F.array(*[reduce(lambda a, b: a.bitwiseOR(b), [bits(c, i) for i, c in enumerate(half)]) for half in _COUNTED])
+
+
+def signature_distance(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
+    """Bits in which two signatures differ; never more than the indel distance of their keys."""
+    return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
+
+
 def passes(lcs: Column, total_len: Column, threshold: float) -> Column:
     """Exact test ``200 * LCS >= t * L`` in integer arithmetic."""
     p, q = threshold_fraction(threshold)

@@ -148,6 +148,28 @@ def fold_accents(c: str | Column) -> Column:
     return F.regexp_replace(F.translate(_split_hangul(col(c)), src, dst), r"\p{Mn}", "")
 
 
+# UTF-8 read as windows-1252: a lead character stands for the lead byte, and the character
+# after it for one of the bytes 80 to BF, in this order.  Undefined bytes stand for themselves.
+_CONTINUED = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xC0))
+_LEADS = "ÂÃ"
+GRAVE, ACUTE = "ÀÈÌÒÙ", "ÁÉÍÓÚ"
+
+
+def repair_encoding(c: str | Column) -> Column:
+    """The likely original of a text whose UTF-8 bytes were read as windows-1252.
+
+    Each pair of characters that stands for one is decoded, once, from left to right; then
+    grave capitals become acute ones.  ``PEÃ‘A`` gives ``PEÑA``; other texts pass unchanged.
+    """
+    c = col(c)
+    pair = f"[{_LEADS}][{_CONTINUED}]"
+    latin = F.lit("".join(map(chr, range(0x80, 0x100))))
+    at = lambda t: F.call_function("locate", F.substring(t, 2, 1), F.lit(_CONTINUED)) + F.when(t.startswith(_LEADS[1]), 64).otherwise(0)
+    decoded = F.transform(F.regexp_extract_all(c, F.lit(f"(?s){pair}|."), F.lit(0)),
+                          lambda t: F.when(F.length(t) == 2, F.substring(latin, at(t), F.lit(1))).otherwise(t))
+    return F.translate(F.when(c.rlike(pair), F.array_join(decoded, "")).otherwise(c), GRAVE, ACUTE)
+
+
 def canonical_key(c: str | Column) -> Column:
     """Comparison key: fold, uppercase, punctuation to spaces, collapse, strip.
 

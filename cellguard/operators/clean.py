@@ -439,7 +439,7 @@ def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER, ext
     plan(spec, extra)
     current = {c: c for c in spec.columns}
     after, before = {}, {}
-    frame = df.select(spec.row_id, *spec.columns)
+    frame = df.select(spec.row_id, *[c for c in spec.load_columns if c in df.columns], *spec.columns)
     for step in [s for s in STEP_ORDER if s in steps]:
         targets = [c for c in spec.columns if step in PLAN_BY_ROLE[spec.roles[c]]]
         if not targets:
@@ -475,10 +475,10 @@ def stage(df: DataFrame, spec: TableSpec, steps: Sequence[str] = STEP_ORDER, ext
     return Staged(frame, after, before, final, spec, extra)
 
 
-def clean_table(staged: Staged) -> DataFrame:
-    """``row_id`` and the cleaned columns, then the overflow phone columns."""
+def clean_table(staged: Staged, keep: Sequence[str] = ()) -> DataFrame:
+    """``row_id``, the load columns to ``keep``, the cleaned columns, then the overflow phone columns."""
     spec = staged.spec
-    cols = [F.col(spec.row_id)]
+    cols = [F.col(c) for c in (spec.row_id, *keep)]
     for c in spec.clean_columns():
         src = staged.final.get(c)
         cols.append((F.col(src) if src else F.lit("")).alias(c))

@@ -8,9 +8,10 @@ registry side is never shuffled for these checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellguard.functions import similarity as S
 from cellguard.functions import text as T
 from cellguard.operators.joins import checked_broadcast
 
@@ -131,3 +132,31 @@ def recode_to_catalog(rows, catalog, parent="province", row_id="row_id") -> Data
     m = checked_broadcast(catalog_spelling_map(catalog, parent))
     joined = rows.select(row_id, parent).join(m, F.col(parent) == F.col("variant"), "left")
     return joined.select(row_id, F.coalesce("official", parent).alias(parent))
+
+
+def correction_candidates(rows: DataFrame, catalog: DataFrame, parent: str = "province", child: str = "town",
+                          row_id: str = "row_id") -> DataFrame:
+    """Catalog pairs that each pair outside the catalog may stand for; nothing is corrected.
+
+    ``parent, child, kind, catalog_<parent>, catalog_<child>, score, rows``.  Kind ``same_<child>``
+    lists the same child under other parents, ``similar_<child>`` the parent's children with the
+    most similar name, all of them if tied; a pair with neither has one row of kind ``none``.
+    Each distinct pair of keys is compared once, with the children of its own parent only.
+    """
+    keyed = hierarchy_violations(rows, catalog, parent, child, row_id).select(
+        T.canonical_key(parent).alias("_p"), T.canonical_key(child).alias("_c"))
+    missing = keyed.groupBy("_p", "_c").agg(F.count(F.lit(1)).alias("rows"))
+    official = catalog.select(F.col(parent).alias("_parent"), F.col(child).alias("_child"), T.canonical_key(parent).alias("_op"),
+                              T.canonical_key(child).alias("_oc")).distinct()
+    same = (missing.join(official, F.col("_c") == F.col("_oc")).filter(F.col("_p") != F.col("_op"))
+            .select("_p", "_c", F.lit(f"same_{child}").alias("kind"), "_parent", "_child", F.lit(100.0).alias("score")))
+    total = F.length("_c") + F.length("_oc")
+    best = F.max("_share").over(Window.partitionBy("_p", "_c"))
+    similar = (missing.join(official, F.col("_p") == F.col("_op"))
+               .withColumn("_lcs", S.lcs_udf("_c", "_oc")).filter(F.col("_lcs") > 0)
+               .withColumn("_share", F.col("_lcs") / total).withColumn("_best", best).filter(F.col("_share") == F.col("_best"))
+               .select("_p", "_c", F.lit(f"similar_{child}").alias("kind"), "_parent", "_child",
+                       S.score(F.col("_lcs"), total).alias("score")))
+    return missing.join(same.unionByName(similar), ["_p", "_c"], "left").select(
+        F.col("_p").alias(parent), F.col("_c").alias(child), F.coalesce("kind", F.lit("none")).alias("kind"),
+        F.col("_parent").alias(f"catalog_{parent}"), F.col("_child").alias(f"catalog_{child}"), "score", "rows")

@@ -21,9 +21,11 @@ Near duplicates (the blocked fuzzy self-join)
        ``g`` hash buckets and the pair space into ``g x g`` tiles, so a block
        holding a third of the table is spread over many tasks instead of one
        (adaptive skew handling looks at bytes, not at pairs produced);
-    4. the JVM-side residual keeps a pair only if the lengths fit and a
-       Levenshtein distance bounded by the largest admissible indel distance
-       exists (Levenshtein <= indel, so nothing is lost);
+    4. the JVM-side residual keeps a pair only if the lengths fit, the letters of
+       the keys differ in no more places than the largest admissible indel
+       distance, and so does their bounded Levenshtein distance (neither is
+       ever greater than the indel distance, so nothing is lost).  Comparing
+       letters takes two machine words a pair and rules out nearly all;
     5. survivors are scored exactly by the LCS pandas UDF.
 
     Record pairs expand key pairs back to rows (``n_a * n_b`` per key pair);
@@ -111,18 +113,22 @@ def key_pairs(keys: DataFrame, block: Sequence[str], threshold: float = 92,
          .withColumn("len", F.length("key"))
          .withColumn("band", F.floor(F.col("len") / width).cast("int"))
          .withColumn("g", F.greatest(F.lit(1), F.ceil(F.col("_m") / bucket_keys)).cast("int"))
-         .withColumn("bucket", F.pmod(F.xxhash64("key"), F.col("g")).cast("int")))
+         .withColumn("bucket", F.pmod(F.xxhash64("key"), F.col("g")).cast("int"))
+         .withColumn("_letters", S.letter_signature(F.col("key")))
+         .withColumns({"s1": F.col("_letters")[0], "s2": F.col("_letters")[1]}).drop("_letters"))
     # Both sides of the self-join read the banded keys; written once, the rows
     # are scanned, keyed and grouped once instead of once per side and use.
     k = materialize(k, "banded_keys")
 
     left = (k.select(*block, F.col("key").alias("key_l"), F.col("len").alias("len_l"),
                      F.col("band").alias("band_l"), F.col("n").alias("n_l"),
+                     F.col("s1").alias("s1_l"), F.col("s2").alias("s2_l"),
                      F.col("band").alias("jband"), F.col("bucket").alias("ti"), "g")
             .withColumn("tj", F.explode(F.sequence(F.lit(0), F.col("g") - 1)))
             .drop("g"))
     right = (k.select(*block, F.col("key").alias("key_r"), F.col("len").alias("len_r"),
                       F.col("band").alias("band_r"), F.col("n").alias("n_r"),
+                      F.col("s1").alias("s1_r"), F.col("s2").alias("s2_r"),
                       F.col("bucket").alias("tj"), "g")
              .withColumn("ti", F.explode(F.sequence(F.lit(0), F.col("g") - 1)))
              .withColumn("jband", F.explode(F.array(F.col("band_r"), F.col("band_r") + 1)))
@@ -133,6 +139,7 @@ def key_pairs(keys: DataFrame, block: Sequence[str], threshold: float = 92,
     residual = (
         ((F.col("band_r") < F.col("band_l")) | (F.col("key_l") < F.col("key_r")))
         & (F.abs(F.col("len_l") - F.col("len_r")) <= length_gap)
+        & (S.signature_distance((F.col("s1_l"), F.col("s2_l")), (F.col("s1_r"), F.col("s2_r"))) <= bound)
         & (F.call_function("levenshtein", F.col("key_l"), F.col("key_r"), bound) >= 0)
     )
     cand = left.join(right, [*block, "jband", "ti", "tj"], "inner").where(residual)
@@ -246,3 +253,36 @@ def pairs_by_block(keyed: DataFrame, pairs: DataFrame, block: Sequence[str]) ->
     p = pairs.groupBy(*block).agg(F.sum(F.col("n_a") * F.col("n_b")).cast("long").alias("pairs"))
     r = keyed.groupBy(*block).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     return p.join(r, list(block)).select(*block, "pairs", "rows")
+
+
+def pairs_across_groups(rows: DataFrame, block: str, group: str, name: str, threshold: float = 92,
+                        length_gap: int = 5, row_id: str = "row_id", sentinels=T.DEFAULT_SENTINELS) -> DataFrame:
+    """Equal or near-equal names in different groups of one block, one row per pair of
+    ``(block, group, name)`` keys.
+
+    Columns: ``block, group_a, name_a, group_b, name_b, score, rows_a, rows_b, row_id_a,
+    row_id_b`` under the given column names; side a has the lower group.  Names are matched
+    once per block, however many groups hold them; equal names need no matching.
+    """
+    taking_part = F.lit(True)
+    for c in (block, group, name):
+        taking_part = taking_part & T.is_present(c) & ~T.is_sentinel(c, sentinels)
+    held = materialize(rows.filter(taking_part)
+                       .select(row_id, *[T.canonical_key(c).alias(k) for c, k in ((block, "_b"), (group, "_g"), (name, "key"))])
+                       .groupBy("_b", "_g", "key").agg(F.count(F.lit(1)).alias("n"), F.min(row_id).alias("id")), "held-names")
+    names = held.groupBy("_b", "key").agg(F.sum("n").alias("n"))
+    near = key_pairs(names, ["_b"], threshold, length_gap).select("_b", "key_a", "key_b", "score")
+
+    def side(x: str) -> DataFrame:
+        return held.select("_b", F.col("key").alias(f"key_{x}"), F.struct("_g", "key", "n", "id").alias(x))
+
+    different = F.col("a._g") != F.col("b._g")
+    unlike = near.join(side("a"), ["_b", "key_a"]).join(side("b"), ["_b", "key_b"]).filter(different)
+    equal = (side("a").join(side("b").withColumnRenamed("key_b", "key_a"), ["_b", "key_a"])
+             .filter(F.col("a._g") < F.col("b._g")).withColumn("score", F.lit(100.0)))
+    both = unlike.select("_b", "a", "b", "score").unionByName(equal.select("_b", "a", "b", "score"))
+    low, high = F.least("a", "b"), F.greatest("a", "b")  # by group first
+    return both.select(F.col("_b").alias(block), low.alias("a"), high.alias("b"), "score").select(
+        block, F.col("a._g").alias(f"{group}_a"), F.col("a.key").alias(f"{name}_a"), F.col("b._g").alias(f"{group}_b"),
+        F.col("b.key").alias(f"{name}_b"), "score", F.col("a.n").alias("rows_a"), F.col("b.n").alias("rows_b"),
+        F.col("a.id").alias(f"{row_id}_a"), F.col("b.id").alias(f"{row_id}_b"))

@@ -50,3 +50,8 @@ def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def recode_to_catalog_spelling(spark: SparkSession, folder: str) -> DataFrame:
     rows, catalog = _inputs(spark, folder)
     return J.recode_to_catalog(rows, catalog, SPEC.parent, SPEC.row_id)
+
+
+def catalog_correction_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Official pairs that each province and town pair outside the catalog may stand for."""
+    return J.correction_candidates(registry_rows(spark, folder), read_table(spark, folder, "town_catalog"))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from cellguard.functions import text as T
 from cellguard.operators import cells as C
 from cellguard.operators import consistency as J
+from cellguard.operators import dependencies
 from cellguard.operators import detect as D
 from cellguard.operators import duplicates as U
 from cellguard.operators import profile as P
+from cellguard.plans.snapshots import newest_per_code
 from cellguard.session import scratch_path
 from cellguard.sources import sinks
 from cellguard.sources.tables import read_table, registry_rows
@@ -101,6 +103,28 @@ def findings_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return batch_findings(registry_rows(spark, folder, with_load_columns=True))
 
 
+def suggest_encoding_repairs(cells: DataFrame) -> DataFrame:
+    """``column, value, suggestion, rows`` for each value that decoding or an acute accent changes."""
+    return (cells.withColumn("suggestion", T.repair_encoding("value"))
+            .filter(F.col("suggestion") != F.col("value"))
+            .select("column", "value", "suggestion", F.col("n").alias("rows")))
+
+
+def encoding_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely original of every value with broken encoding or grave accents, for manual review."""
+    return suggest_encoding_repairs(registry_cells(spark, folder))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each registry column, and the code's prefix, determines each other one.
+
+    Counted on the newest version of each school: repeats and re-extractions of a school agree
+    with each other in everything and would make any two columns look related.
+    """
+    columns = {c: F.col(c) for c in SPEC.columns} | {"code_prefix": F.substring(T.strip("code"), 1, 2)}
+    return dependencies.column_dependencies(newest_per_code(read_table(spark, folder, "school_rows")), columns)
+
+
 def offending_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged value behind each finding, with its row count."""
     return D.offending_values(D.flag_cells(registry_cells(spark, folder), SPEC))
