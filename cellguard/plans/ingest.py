@@ -9,11 +9,13 @@ placeholders survive, and every file is either loaded or quarantined.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cellguard.operators import clean as K
 from cellguard.session import scratch_path
 from cellguard.sources import csv_text, html_pages, sinks
 from cellguard.sources.tables import read_table, registry_rows
@@ -70,26 +72,79 @@ def import_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
 def consolidate(csv_rows: DataFrame, csv_files: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Bag union of CSV records and imported page rows, aligned by column name.
 
-    Page cells are looked up by lower-cased header; a column a source lacks
-    is the empty string.
+    ``format, origin, origin_id, record_no`` tell where a row is from.  Page cells are
+    looked up by lower-cased header, the first one if two headers differ only in case; a
+    column a source lacks is the empty string.
     """
     names = csv_files.select(F.col("file_id"), F.col("file_name").alias("origin"))
     from_csv = csv_rows.join(names, "file_id", "left").select(
-        "origin", F.col("file_id").alias("origin_id"), "record_no", *COLUMNS)
-    lowered = F.transform_keys("cells", lambda k, v: F.lower(k))
-    pages = page_rows.filter(F.col("error").isNull()).withColumn("_cells", lowered)
+        F.lit("csv").alias("format"), "origin", F.col("file_id").alias("origin_id"), "record_no", *COLUMNS)
+    pages = page_rows.filter(F.col("error").isNull()).withColumn("_cells", F.map_entries("cells"))
+
+    def cell(name: str) -> Column:
+        named = F.filter("_cells", lambda e: F.lower(e["key"]) == name)
+        return F.coalesce(F.get(named, F.lit(0))["value"], F.lit("")).alias(name)
+
     from_pages = pages.select(
-        F.col("file_name").alias("origin"), F.col("page_id").alias("origin_id"),
+        F.lit("html").alias("format"), F.col("file_name").alias("origin"), F.col("page_id").alias("origin_id"),
         F.col("row_no").alias("record_no"),
-        *[F.coalesce(F.try_element_at("_cells", F.lit(c)), F.lit("")).alias(c) for c in COLUMNS])
+        *map(cell, COLUMNS))
     return from_csv.unionByName(from_pages)
 
 
+def write_consolidated(files: DataFrame, pages: DataFrame, out: str) -> DataFrame:
+    """Parse all extracts once: ``out/raw`` has their rows, which are returned, and
+    ``out/errors`` a row for each page that gave none."""
+    sinks.write_table(html_pages.import_pages(pages), f"{out}/_pages")
+    page_rows = files.sparkSession.read.parquet(f"{out}/_pages")
+    sinks.write_table(page_rows.filter("error is not null").select("page_id", "file_name", "error"), f"{out}/errors")
+    sinks.write_table(consolidate(csv_text.load_csv_files(files, COLUMNS), files, page_rows), f"{out}/raw")
+    return files.sparkSession.read.parquet(f"{out}/raw")
+
+
 def consolidate_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV and HTML extract rows stacked into one raw table."""
-    files = read_table(spark, folder, "csv_extracts")
-    return consolidate(csv_text.load_csv_files(files, COLUMNS), files,
-                       html_pages.import_pages(read_table(spark, folder, "extract_pages")))
+    return write_consolidated(read_table(spark, folder, "csv_extracts"), read_table(spark, folder, "extract_pages"),
+                              scratch_path(spark, "consolidated")).drop("format")
+
+
+def run_load_and_clean(files: DataFrame, pages: DataFrame, out: str) -> DataFrame:
+    """From saved files to the clean table: every extract read, stacked and cleaned.
+
+    Writes ``raw``, ``errors``, ``clean`` and ``change_log`` under ``out``, replacing what is
+    there, and returns the clean table.  Rows are known by format, file and record number.
+    Spellings are learned from all rows together, whichever format they came in.
+    """
+    place = ("format", "origin_id", "record_no")
+    rows = write_consolidated(files, pages, out).withColumn("_place", F.struct(*place))
+    spec = replace(SPEC, row_id="_place", load_columns=place)
+    chain = K.value_chain(K.build_cells(rows, spec.columns, spec.row_id), spec)
+    clean = K.clean_table(K.stage(rows, spec, variants=chain.variants), keep=place).drop("_place")
+    sinks.write_table(clean, f"{out}/clean")
+    sinks.write_table(K.chain_change_log(chain), f"{out}/change_log")
+    return files.sparkSession.read.parquet(f"{out}/clean")
+
+
+def load_and_clean_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean registry, straight from the saved CSV files and HTML pages."""
+    clean = run_load_and_clean(read_table(spark, folder, "csv_extracts"), read_table(spark, folder, "extract_pages"),
+                               scratch_path(spark, "load_and_clean"))
+    names = list(COLUMNS)
+    names.insert(names.index("phone") + 1, "phone_2")
+    return clean.select("format", "origin_id", "record_no", *names)
+
+
+def import_page_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Import a folder of saved result pages: ``file_name, row_no, cells, error``.
+
+    Only ``.xls`` files count.  A file without a grid gives an error row and no other file
+    notices.  Writes ``rows``, all rows together, and ``files``, one output per file, under
+    ``out``, replacing what is there.
+    """
+    sinks.write_table(html_pages.import_pages(html_pages.page_files(spark, folder), ["file_name"]), f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/files")
+    return rows
 
 
 # --------------------------------------------------------------------------

@@ -12,11 +12,13 @@ library's ``html.parser``; the results come back as DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, MapType, StringType, StructField,
                                StructType)
 
@@ -172,36 +174,44 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "body").mapInPandas(parse, schema)
 
 
-def import_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, file_name, row_no, cells, error``: stripped grid rows.
+def import_pages(pages: DataFrame, keys: Sequence[str] = ("page_id", "file_name")) -> DataFrame:
+    """``*keys, row_no, cells, error``: stripped grid rows of each page's ``body``.
 
     A page without a grid gives one row with ``row_no`` 0, null cells and
     the error ``'no grid'``; a page the parser cannot read gives its error
     text.  Failed pages never stop the import.
     """
-    schema = StructType([StructField("page_id", LongType(), False),
-                         StructField("file_name", StringType(), True),
+    schema = StructType([*(pages.schema[k] for k in keys),
                          StructField("row_no", LongType(), False),
                          StructField("cells", _CELLS, True),
                          StructField("error", StringType(), True)])
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for pid, name, body in zip(pdf["page_id"], pdf["file_name"], pdf["body"]):
+            for *key, body in pdf.itertuples(index=False):  # one page's rows in memory at a time
                 try:
                     recs = stripped_records(decode_cp1252(body))
                 except Exception as exc:  # a broken page becomes an error row
-                    rows.append((int(pid), name, 0, None, f"unreadable: {exc}"))
+                    yield frame_of_rows([(*key, 0, None, f"unreadable: {exc}")], schema)
                     continue
                 if recs is None:
-                    rows.append((int(pid), name, 0, None, "no grid"))
-                    continue
-                for n, cells in enumerate(recs, start=1):
-                    rows.append((int(pid), name, n, cells, None))
-            yield frame_of_rows(rows, schema)
+                    yield frame_of_rows([(*key, 0, None, "no grid")], schema)
+                elif recs:
+                    yield frame_of_rows([(*key, n, cells, None) for n, cells in enumerate(recs, start=1)], schema)
 
-    return pages.select("page_id", "file_name", "body").mapInPandas(parse, schema)
+    return pages.select(*keys, "body").mapInPandas(parse, schema)
+
+
+def page_files(spark: SparkSession, folder: str, pattern: str = "*.xls") -> DataFrame:
+    """``file_name, body`` of each file in a folder whose name has the pattern.
+
+    Spark lists empty files but gives no row for them, so their names are added.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    read = files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("body"))
+    listed = spark.createDataFrame([(unquote(f.rsplit("/", 1)[-1]),) for f in files.inputFiles()], "file_name string")
+    return read.unionByName(listed.join(read.select("file_name"), "file_name", "left_anti")
+                            .select("file_name", F.lit(b"").alias("body")))
 
 
 # --------------------------------------------------------------------------
