@@ -98,29 +98,26 @@ def collapse_whitespace(c: str | Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Translate table for accent folding, generated from ``unicodedata``.
-
-    For every Basic Multilingual Plane character whose canonical decomposition
-    (NFD) without nonspacing marks is one other character, map it to that
-    character; characters that are themselves nonspacing marks are deleted.
-    Hangul syllables decompose into several letters (see :func:`_split_hangul`);
-    a few Indic letters that do so too are left as they are.
+def _fold_table() -> tuple[str, str, dict[str, str]]:
+    """Accent folding of single characters, generated from ``unicodedata``.
+
+    The first two texts are a translate table: characters whose canonical decomposition (NFD)
+    without nonspacing marks is one other character, then the nonspacing marks, which are
+    deleted.  The third part holds the few that keep several letters.  Hangul syllables, which
+    do so too, follow a rule (see :func:`_split_hangul`).
     """
-    src, dst, delete = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
+    src, dst, delete, several = [], [], [], {}
+    for ch in map(chr, (*range(0x80, 0xAC00), *range(0xD7A4, 0xD800), *range(0xE000, 0x110000))):
         if unicodedata.category(ch) == "Mn":
             delete.append(ch)
             continue
-        decomposed = unicodedata.normalize("NFD", ch)
-        base = "".join(x for x in decomposed if unicodedata.category(x) != "Mn")
-        if base != ch and len(base) == 1:
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn")
+        if len(base) > 1:
+            several[ch] = base
+        elif base != ch:
             src.append(ch)
             dst.append(base)
-    return "".join(src) + "".join(delete), "".join(dst)
+    return "".join(src) + "".join(delete), "".join(dst), several
 
 
 def _split_hangul(c: Column) -> Column:
@@ -144,8 +141,11 @@ def fold_accents(c: str | Column) -> Column:
 
     Case, punctuation and spacing are kept; null stays null.
     """
-    src, dst = _fold_table()
-    return F.regexp_replace(F.translate(_split_hangul(col(c)), src, dst), r"\p{Mn}", "")
+    src, dst, several = _fold_table()
+    c = _split_hangul(col(c))
+    letters = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+    split = F.array_join(F.transform(F.split(c, ""), lambda x: F.coalesce(F.try_element_at(letters, x), x)), "")
+    return F.translate(F.when(c.rlike(f"[{''.join(several)}]"), split).otherwise(c), src, dst)
 
 
 # UTF-8 read as windows-1252: a lead character stands for the lead byte, and the character

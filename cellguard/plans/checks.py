@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellguard.operators import consistency as J
+from cellguard.session import scratch_path
+from cellguard.sources import sinks
 from cellguard.sources.tables import read_table, registry_rows
 from cellguard.spec import REGISTRY
 
@@ -39,7 +41,8 @@ def code_prefix_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     rows, catalog = _inputs(spark, folder)
     prefixes = read_table(spark, folder, "province_prefixes")
-    return J.consistency_report(rows, catalog, prefixes, "code", SPEC.parent, SPEC.child, SPEC.row_id)
+    return sinks.written(J.consistency_report(rows, catalog, prefixes, "code", SPEC.parent, SPEC.child, SPEC.row_id),
+                         scratch_path(spark, "consistency"))
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:

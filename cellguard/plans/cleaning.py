@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cellguard.operators import clean as K
 from cellguard.operators.cells import cells as build_cells
+from cellguard.session import materialize, scratch_path
+from cellguard.sources import sinks
 from cellguard.sources.tables import read_table, registry_rows
 from cellguard.spec import REGISTRY
 
@@ -61,9 +63,16 @@ def unify_category_variants(spark: SparkSession, folder: str) -> DataFrame:
     return frame.select(SPEC.row_id, *[F.col(names[c]).alias(c) for c in SPEC.categories])
 
 
+def run_clean(rows: DataFrame, out: str) -> DataFrame:
+    """Clean ``rows`` in sequence: ``clean``, which is returned, and ``change_log`` under ``out``."""
+    chain = K.stored_chain(build_cells(rows, SPEC.columns, SPEC.row_id), SPEC)
+    sinks.write_table(K.chain_change_log(chain), f"{out}/change_log")
+    return sinks.written(K.clean_table(K.stage(rows, SPEC, variants=chain.variants)), f"{out}/clean")
+
+
 def clean_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The whole registry cleaned in sequence; rows are never deleted."""
-    return K.clean_table(K.stage(registry_rows(spark, folder), SPEC))
+    return run_clean(registry_rows(spark, folder), scratch_path(spark, "clean-registry"))
 
 
 def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,9 +142,23 @@ def _rule_changed(rule: str, before, after):
     return ~before.eqNullSafe(after)
 
 
+def run_dry_run(rows: DataFrame, out: str) -> DataFrame:
+    """Measure the plan without changing data.
+
+    Writes ``plan``, every rule with its reason, risk and changed cells, followed by what is left
+    to manual review, and ``evidence``, examples per rule.  Returns the measured rules.
+    """
+    spark = rows.sparkSession
+    counts = materialize(dry_run_counts(spark, rows), "dry-run")
+    measured = counts.withColumnRenamed("rule", "transformation")
+    sinks.write_table(K.rule_catalog(spark, SPEC).join(measured, ["column", "transformation"], "left"), f"{out}/plan")
+    sinks.write_table(evidence_rows(rows), f"{out}/evidence")
+    return counts
+
+
 def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Cells each planned rule would change if applied alone to the raw column."""
-    return dry_run_counts(spark, registry_rows(spark, folder))
+    return run_dry_run(registry_rows(spark, folder), scratch_path(spark, "dry-run"))
 
 
 def evidence_rows(rows: DataFrame, per_rule: int = 5) -> DataFrame:

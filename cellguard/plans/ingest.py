@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cellguard.operators import clean as K
-from cellguard.session import scratch_path
+from cellguard.session import scratch_path, stored_path
 from cellguard.sources import csv_text, html_pages, sinks
 from cellguard.sources.tables import read_table, registry_rows
 from cellguard.spec import REGISTRY
@@ -31,27 +31,27 @@ COLUMNS = list(SPEC.columns)
 
 def load_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every CSV extract as raw text, numbered per file."""
-    return csv_text.load_csv_files(read_table(spark, folder, "csv_extracts"), COLUMNS)
+    return sinks.written(csv_text.load_csv_files(read_table(spark, folder, "csv_extracts"), COLUMNS),
+                         scratch_path(spark, "csv-rows"))
 
 
-def validate_extract_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Per CSV file: does its header name the 17 registry columns in order,
-    and how many records it holds."""
-    return csv_text.check_headers(read_table(spark, folder, "csv_extracts"), COLUMNS)
+def run_header_check(files: DataFrame, out: str) -> DataFrame:
+    """Load the files whose header fits and set the others aside.
 
+    Writes ``headers``, the verdict per file, which is returned; ``quarantine``, the files that
+    do not fit, whole; and ``raw``, the rows of those that do.
+    """
+    verdict = sinks.written(csv_text.check_headers(files, COLUMNS), f"{out}/headers")
+    fits = verdict.filter("ok").select("file_id")
+    sinks.write_table(files.join(fits, "file_id", "left_anti"), f"{out}/quarantine")
+    sinks.write_table(csv_text.load_csv_files(files.join(fits, "file_id", "left_semi"), COLUMNS), f"{out}/raw")
+    return verdict
 
-def load_checked_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Load the files whose header fits; write the others to ``out/quarantine``.
 
-    Returns the loaded rows, also written to ``out/raw``.
-    """
-    files = read_table(spark, folder, "csv_extracts")
-    accepted, quarantined = csv_text.split_by_header(files, COLUMNS)
-    sinks.write_table(quarantined.select("file_id", "file_name", "written_at", "content"),
-                      f"{out}/quarantine")
-    rows = csv_text.load_csv_files(accepted, COLUMNS)
-    sinks.write_table(rows, f"{out}/raw")
-    return rows
+def validate_extract_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file: does its header name the 17 registry columns in order,
+    and how many records it holds."""
+    return run_header_check(read_table(spark, folder, "csv_extracts"), scratch_path(spark, "headers"))
 
 
 # --------------------------------------------------------------------------
@@ -118,7 +118,7 @@ def run_load_and_clean(files: DataFrame, pages: DataFrame, out: str) -> DataFram
     place = ("format", "origin_id", "record_no")
     rows = write_consolidated(files, pages, out).withColumn("_place", F.struct(*place))
     spec = replace(SPEC, row_id="_place", load_columns=place)
-    chain = K.value_chain(K.build_cells(rows, spec.columns, spec.row_id), spec)
+    chain = K.stored_chain(K.build_cells(rows, spec.columns, spec.row_id), spec)
     clean = K.clean_table(K.stage(rows, spec, variants=chain.variants), keep=place).drop("_place")
     sinks.write_table(clean, f"{out}/clean")
     sinks.write_table(K.chain_change_log(chain), f"{out}/change_log")
@@ -160,19 +160,13 @@ def stored_town_catalog(spark: SparkSession, folder: str, path: str,
                         refresh: bool = False) -> DataFrame:
     """The catalog stored at ``path``; rebuilt from the pages when absent or
     when ``refresh`` is asked."""
-    if not refresh:
-        try:
-            return spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    sinks.write_table(build_catalog(spark, folder), path)
-    return spark.read.parquet(path)
+    known = None if refresh else sinks.stored(spark, path)
+    return sinks.written(build_catalog(spark, folder), path) if known is None else known
 
 
 def build_town_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the province/town catalog from the form pages and store it."""
-    return stored_town_catalog(spark, folder, scratch_path(spark, "town_catalog"), refresh=True)
+    """The province/town catalog of the form pages; built once in a session, then reused."""
+    return stored_town_catalog(spark, folder, stored_path(spark, "town-catalog", folder))
 
 
 # --------------------------------------------------------------------------
@@ -242,19 +236,20 @@ def latest_extracts(rows: DataFrame) -> DataFrame:
     return rows.join(latest_batches(rows), "batch_id", "left_semi").select(*rows.columns)
 
 
-def latest_source_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the rows of each source's most recent extraction batch."""
-    return latest_extracts(read_table(spark, folder, "school_rows"))
-
-
-def refresh_latest(rows: DataFrame, path: str) -> None:
-    """Write each source's newest batch under its slug folder.
+def refresh_latest(rows: DataFrame, path: str) -> DataFrame:
+    """Write each source's newest batch under its slug folder and return all that is stored.
 
     Each source's folder is replaced whole by dynamic partition overwrite, so
     a rerun after a stop rewrites the same files.
     """
     sinks.write_partitioned(latest_extracts(rows).withColumn("slug", sinks.slug(F.col("source"))),
                             path, "slug")
+    return sinks.read_partitioned(rows.sparkSession, path, rows.schema, "slug")
+
+
+def latest_source_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the rows of each source's most recent extraction batch."""
+    return refresh_latest(read_table(spark, folder, "school_rows"), scratch_path(spark, "latest"))
 
 
 TEXT_SCHEMA = StructType([StructField(SPEC.row_id, LongType(), True)]

@@ -33,7 +33,9 @@ def registry_cells(spark: SparkSession, folder: str, by=()) -> DataFrame:
 
 def _finding_for(problem: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        flags = D.flag_cells(registry_cells(spark, folder), SPEC, [problem])
+        role = D.DETECTOR_BY_PROBLEM[problem].role
+        columns = SPEC.with_role(role) if role else SPEC.columns
+        flags = D.flag_cells(C.cells(registry_rows(spark, folder), columns, SPEC.row_id), SPEC, [problem])
         return D.findings(flags).select("column", "problem", "cases", "example")
     run.__name__ = problem
     run.__doc__ = f"Cases and first example of '{problem}' per registry column."
@@ -149,7 +151,8 @@ def findings_rows(spark: SparkSession, cells: DataFrame, rows: DataFrame,
 def findings_table(spark: SparkSession, folder: str) -> DataFrame:
     rows = registry_rows(spark, folder)
     cl = C.cells(rows, SPEC.columns, SPEC.row_id)
-    return findings_rows(spark, cl, rows, read_table(spark, folder, "town_catalog"))
+    return sinks.written(findings_rows(spark, cl, rows, read_table(spark, folder, "town_catalog")),
+                         scratch_path(spark, "findings"))
 
 
 def priority(findings: DataFrame, specs: DataFrame) -> DataFrame:
@@ -200,11 +203,15 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return P.column_summary(registry_cells(spark, folder), spark, SPEC.columns)
+    return sinks.written(P.column_summary(registry_cells(spark, folder), spark, SPEC.columns),
+                         scratch_path(spark, "column-summary"))
 
 
 def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return P.value_frequencies(registry_cells(spark, folder))
+    """How often each column holds each value, written with one output per column."""
+    found, path = P.value_frequencies(registry_cells(spark, folder)), scratch_path(spark, "frequencies")
+    sinks.write_partitioned(found, path, "column")
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:

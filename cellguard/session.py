@@ -48,3 +48,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh output folder under the checkpoint folder, for jobs that write."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a table built from ``source`` is kept, the same for the whole session."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/stored/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"

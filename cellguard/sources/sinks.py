@@ -4,9 +4,10 @@ files instead of appending to them."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV options that keep text exactly: the double quote quotes and escapes
 # itself, nothing is trimmed, an empty string is written quoted ("") so it
@@ -35,6 +36,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet, replacing what is there, and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed UTF-8 CSV that :func:`read_csv` reads back unchanged."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
@@ -67,6 +84,12 @@ def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "parquet") -
         spark.conf.set(key, previous)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
+    """A table written by :func:`write_partitioned` with the added text column ``by``, without that column."""
+    stored_schema = StructType([*schema.fields, StructField(by, StringType())])
+    return spark.read.schema(stored_schema).parquet(path).select(*schema.names)
+
+
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a one-row result as a single JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)

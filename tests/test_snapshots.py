@@ -44,17 +44,14 @@ def test_merge_is_idempotent_and_equals_whole_snapshot(spark, small, out_dir):
     from cellguard.sources.tables import read_table
     df = read_table(spark, small, "school_rows")
     earlier, batch = S.split_newest_batch(df)
-    merged = S.merge_batch(S.newest_per_code(earlier), batch)
     whole = S.newest_per_code(df)
-    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
-    twice = S.merge_batch(merged, batch)
-    assert twice.exceptAll(merged).count() == 0 and merged.exceptAll(twice).count() == 0
-    table = S.SnapshotTable(spark, f"{out_dir}/snap")
-    table.upsert(earlier)
-    stored = table.upsert(batch)
-    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
-    again = table.upsert(batch)
-    assert again.exceptAll(whole).count() == 0 and table.versions() == [0, 1, 2]
+    S.upsert(earlier, f"{out_dir}/snap")
+    for _ in range(2):
+        stored = S.upsert(batch, f"{out_dir}/snap")
+        assert stored.columns == df.columns
+        assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+    assert spark.read.parquet(f"{out_dir}/snap/quarantine").count() == S.invalid_codes(df).count()
+    assert S.upsert(df.limit(0), f"{out_dir}/none").count() == 0
 
 
 def test_changes_between_versions_and_extractions(spark):

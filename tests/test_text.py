@@ -1,3 +1,5 @@
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from cellguard.functions import text as T
@@ -52,3 +54,11 @@ def test_hangul_syllables_fold_to_their_letters(spark):
     df = spark.createDataFrame([(w,) for w in words], "v string")
     want = ["".join(x for x in unicodedata.normalize("NFD", w) if unicodedata.category(x) != "Mn") for w in words]
     assert [r[0] for r in df.select(T.fold_accents("v")).collect()] == want
+
+
+def test_folding_equals_nfd_for_all_of_unicode(spark):
+    points = [(i,) for i in (*range(1, 0xD800), *range(0xE000, 0x110000)) if unicodedata.category(chr(i)) != "Cn"]
+    texts = ["".join(chr(i) for i, in points[k:k + 500]) for k in range(0, len(points), 500)]
+    got = column(spark, texts).orderBy("row_id").select(T.fold_accents("v")).collect()
+    for text, (folded,) in zip(texts, got):
+        assert folded == "".join(c for x in text for c in unicodedata.normalize("NFD", x) if unicodedata.category(c) != "Mn")
