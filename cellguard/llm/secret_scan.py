@@ -37,6 +37,7 @@ PATTERNS = [
 CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
 #: The least length of a run and of what a pattern leaves of it, and the length from which the lower threshold holds.
 SHORT, LONG = 12, 20
+PIECE = 200  # matches whose positions are added up at a time
 _FIRST, _LAST = 33, 126
 _WIDTH = _LAST - _FIRST + 1
 
@@ -50,21 +51,35 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    start = F.struct(F.lit(0).alias("at"),
-                     F.lit(None).cast("array<struct<start: int, stop: int, kind: string, value: string>>").alias("out"))
+    none = F.array().cast("array<struct<start: int, stop: int, kind: string, value: string>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
         end = begin + F.length(x["all"])
         own = F.array(F.struct(begin.alias("start"), end.alias("stop"), F.lit(kind).alias("kind"), x["all"].alias("value")))
-        held = F.coalesce(state["out"], F.filter(own, lambda _: F.lit(False)))
-        return F.struct(end.alias("at"), F.when(F.length(x["part"]) >= least, F.concat(held, own))
-                        .otherwise(held).alias("out"))
+        return F.struct(end.alias("at"), F.when(F.length(x["part"]) >= least, F.concat(state["out"], own))
+                        .otherwise(state["out"]).alias("out"))
 
     steps = F.filter(F.arrays_zip(between.alias("gap"), found.alias("all"), measured.alias("part")),
                      lambda x: x["all"].isNotNull())
-    return F.coalesce(F.aggregate(steps, start, step)["out"], F.array().cast(
-        "array<struct<start: int, stop: int, kind: string, value: string>>"))
+    # Each step copies what was found before it, so long texts are added up in pieces first.
+    part = lambda all_steps, i: F.aggregate(F.slice(all_steps, i * PIECE + 1, F.lit(PIECE)), start, step)
+    parts = lambda all_steps: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_steps) / PIECE).cast("int")),
+                                          lambda i: part(all_steps, i))
+    moved = lambda piece, at: F.transform(piece["out"], lambda x: F.struct(
+        (x["start"] + at).alias("start"), (x["stop"] + at).alias("stop"), x["kind"].alias("kind"), x["value"].alias("value")))
+
+    def joined(pieces: Column) -> Column:
+        ends = F.aggregate(pieces, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x["at"])))
+        return F.flatten(F.zip_with(pieces, F.slice(ends, 1, F.size(pieces)), moved))
+
+    return _once(_once(steps, parts), joined)
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _pairs(value: Column) -> Column:
