@@ -20,7 +20,6 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +31,7 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre search section "
     "select summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is no text of the page.
-UNREAD = "script|style|noscript|template|textarea|title|svg|math|iframe|object|canvas"
+UNREAD = "script|style|noscript|template|textarea|title|svg|iframe|object|canvas"
 BOILERPLATE_TAGS = frozenset("aside button fieldset footer form head label menu nav option search select".split())
 CONTENT_TAGS = frozenset("article main".split())
 #: Words in the class, id or role of containers that hold no article text.
@@ -66,7 +65,18 @@ class Block(NamedTuple):
     depth: int = 0  # how many enclosing elements are named like boilerplate
 
 
-@lru_cache(maxsize=50_000)
+_hints: dict[tuple[str, str], int] = {}  # of the elements met so far; a plain dictionary travels to the workers
+
+
+def known_hint(tag: str, attributes: str) -> int:
+    """:func:`container_hint`, worked out once per different element."""
+    if (tag, attributes) not in _hints:
+        if len(_hints) >= 50_000:
+            _hints.clear()
+        _hints[tag, attributes] = container_hint(tag, attributes)
+    return _hints[tag, attributes]
+
+
 def container_hint(tag: str, attributes: str) -> int:
     """What an element's name and attributes say about the text in it."""
     if tag in BOILERPLATE_TAGS or _UNSEEN.search(attributes):
@@ -120,7 +130,7 @@ def page_blocks(page: str) -> list[Block]:
                 if stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
                     stack.pop()
                 number += 1
-                hint, outer, depth = container_hint(tag, m[4] or ""), stack[-1][1], stack[-1][3]
+                hint, outer, depth = known_hint(tag, m[4] or ""), stack[-1][1], stack[-1][3]
                 # The head of a page is boilerplate, that of an article belongs to it.
                 if tag == "header":
                     hint = 1 if outer > 0 else -2
