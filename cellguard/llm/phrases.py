@@ -21,30 +21,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellguard.session import materialize
 
 PIECE_END, BLANK = r"[.,;:!?\x0A-\x0D]+", r"[^\x20\x09]+"
+END = "\n"  # no word holds a line break
 TABLE_ROWS = 400_000  # sequences that a task counts before it hands them on
 SHARES = 32
 UNKNOWN = "und"
 
 
 def word_sequences(text: str, size: int) -> Iterator[str]:
-    """From every word of a text, the ``size`` words that start there, or fewer where the piece ends.
+    """From every word of a text, the ``size`` words that start there; line breaks follow a piece's last word.
 
     A-Z are lower-cased: ``lower`` of bytes leaves all other letters as they are.
     """
-    words_in = re.compile(BLANK).findall
-    for piece in re.split(PIECE_END, text.encode().lower().decode()):
-        words = words_in(piece)
-        yield from map(" ".join, zip(*(words[i:] for i in range(size))))
-        for i in range(max(len(words) - size + 1, 0), len(words)):
-            yield " ".join(words[i:])
+    ends = [END] * (size - 1)
+    words = re.findall(BLANK, re.sub(PIECE_END, f" {' '.join(ends)} ", text.encode().lower().decode())) + ends
+    return map(" ".join, compress(zip(*(words[i:] for i in range(size))), map(END.__ne__, words)))
 
 
 def count_edges(docs: DataFrame, max_words: int = 3, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -59,7 +59,7 @@ def count_edges(docs: DataFrame, max_words: int = 3, text_column: str = "text",
                 for i in range(0, len(keys), 50_000):
                     part = keys[i:i + 50_000]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part), pa.string()), pa.array(part, pa.string()),
+                        [pa.repeat(lang, len(part)), pc.utf8_rtrim(pa.array(part, pa.string()), f" {END}"),
                          pa.array([table[k] for k in part], pa.int64())], ["lang", "words", "n"])
             tables.clear()
 
