@@ -104,18 +104,31 @@ class Shard:
         order = np.argsort(flat, kind="stable")
         self.doc, self.weight = np.concatenate(doc)[order], np.concatenate(weight)[order]
         self.starts = np.searchsorted(flat[order], np.arange(int(flat.max()) + 2))
-        found = np.diff(self.starts)
+        self.found = found = np.diff(self.starts)
         self.weight *= np.repeat(np.log1p((len(docs) - found + 0.5) / (found + 0.5)).astype(np.float32), found)
-        self.found = found
         self.n = len(docs)
+        # Terms that many documents hold also have a row with a weight for every document.  The
+        # rows take at most eight times the room of the postings they stand for.
+        common = np.flatnonzero(found * 8 > self.n)
+        self.row = np.full(len(found), -1, dtype=np.int64)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.n), dtype=np.float32)
+        for row, t in zip(self.rows, common):
+            a, z = self.starts[t], self.starts[t + 1]
+            row[self.doc[a:z]] = self.weight[a:z]
 
     def nearest(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents in order of their score for all of the seed's terms, then by position."""
         terms = self.own[seed]
-        score = np.zeros(self.n, dtype=np.float32)
-        for t in terms[self.found[terms] > 1]:  # a term that only one document holds finds no other
-            a, z = self.starts[t], self.starts[t + 1]
-            score[self.doc[a:z]] += self.weight[a:z]
+        row = self.row[terms]
+        held = np.zeros(len(self.rows), dtype=np.float32)
+        held[row[row >= 0]] = 1
+        score = held @ self.rows
+        rare = terms[(row < 0) & (self.found[terms] > 1)]  # a term that only one document holds finds no other
+        if len(rare):
+            sizes = self.found[rare]
+            at = np.arange(int(sizes.sum())) + np.repeat(self.starts[rare] - (np.cumsum(sizes) - sizes), sizes)
+            score += np.bincount(self.doc[at], self.weight[at], self.n).astype(np.float32)
         left = np.flatnonzero(unused)
         return left[np.argsort(-score[left], kind="stable")]
 
