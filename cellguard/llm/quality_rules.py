@@ -5,11 +5,13 @@ five-word windows.  Lines are normalised and hashed, and for each host the numbe
 of different documents that hold a line is counted.  Lines above the limit are
 boilerplate and are removed; a document that little is left of is rejected.
 
-Copies of one document are not different documents: a line counts once per
-signature of the text around it, the least hash among the three-word sequences
-outside the line.  So a text that was copied a thousand times does not turn into
-boilerplate and vanish altogether, and a long line does not make the texts that
-share it look like copies.
+Copies of one document are not different documents.  Exact copies count once.  Edited
+copies are told apart from documents that share a few notices by what they hold of
+their own: three-word sequences that stand in no line found in many texts.  An edit
+adds only a few of those, so all texts that hold hardly anything of their own count as
+one document; the others count once per least sequence of their own.  So a text that was
+copied a thousand times does not turn into boilerplate and vanish altogether, and
+notices do not hide each other, however long they are.
 
 Odd input: a null text is an empty one and fails for want of words; null is a
 host of its own; rows repeated in full are judged alike; an empty table gives an
@@ -31,8 +33,12 @@ from cellguard.session import materialize
 
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
+#: Sequences that stand for a line, and the share of a text's words that it needs of its own to count by itself:
+#: copies alike to 80 % in sequences of five words differ in fewer.
+LINE_MARKS, OWN_SHARE = 8, 1 / 9
+_SPLITS = 16
 _MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-             "signature long, lines array<struct<line: long, words: int, around: long>>")
+             "lines array<struct<line: long, words: int, marks: array<long>>>")
 
 
 def line_hash(line: str) -> int:
@@ -73,28 +79,15 @@ def repeated_words(words: np.ndarray, width: int = 5) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
-def signatures(words: np.ndarray, line_of: np.ndarray, lines: list[int]) -> tuple[int, list[int]]:
-    """The signature of a text, and that of the words outside each of its lines; 0 if there are none.
-
-    ``line_of`` has the line of each word.  The text's own signature also takes in what lies
-    outside the line that holds its least sequence, which may be one that many texts share.
-    """
-    if not len(words):
-        return 0, [0] * len(lines)
-    runs = _window_hashes(words, min(3, len(words)))
-    first = int(runs.argmin())
-    least = int(runs[first].astype(np.int64))
-
-    def around(line: int) -> int:
-        outside = line_of != line
-        whole = outside[:-2] & outside[1:-1] & outside[2:]
-        if whole.any():
-            return int(runs[whole].min().astype(np.int64))
-        rest = words[outside]
-        return int(_window_hashes(rest, len(rest))[0].astype(np.int64)) if len(rest) else 0
-
-    touched = {line: around(line) for line in set(line_of[first:first + 3].tolist())}
-    return least ^ (touched[int(line_of[first])] >> 1), [touched.get(line, least) for line in lines]
+def line_marks(words: np.ndarray, line_of: np.ndarray) -> dict[int, list[int]]:
+    """The least hashes among the three-word sequences of each line, by the line of each word."""
+    runs = _window_hashes(words, 3).astype(np.int64)
+    whole = np.flatnonzero(line_of[:len(runs)] == line_of[2:]) if len(runs) else np.empty(0, dtype=np.int64)
+    runs, lines = runs[whole], line_of[whole]
+    order = np.lexsort((runs, lines))
+    runs, lines = runs[order], lines[order]
+    starts = np.flatnonzero(np.diff(lines, prepend=lines[:1] - 1))
+    return {int(lines[a]): runs[a:min(a + LINE_MARKS, z)].tolist() for a, z in zip(starts, np.append(starts[1:], len(lines)))}
 
 
 def measure(text: str) -> tuple:
@@ -106,15 +99,16 @@ def measure(text: str) -> tuple:
     sizes: dict[int, int] = {}
     for h, n in zip(keys, lengths):
         sizes[h] = sizes.get(h, 0) + n
-    signature, around = signatures(hashes, np.repeat(np.array(keys, dtype=np.int64), lengths), list(sizes))
+    places = {h: i for i, h in enumerate(sizes)}
+    marks = line_marks(hashes, np.repeat(np.array([places[h] for h in keys], dtype=np.int64), lengths))
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(hashes),
-            signature, [{"line": h, "words": n, "around": a} for (h, n), a in zip(sizes.items(), around)])
+            [{"line": h, "words": n, "marks": marks.get(i, [h])} for i, (h, n) in enumerate(sizes.items())])
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [x.split()[0] for x in _MEASURES.split(", ", 6)]
-    types = [pa.int64()] * 6 + [pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("around", pa.int64())]))]
+    names = [x.split()[0] for x in _MEASURES.split(", ", 5)]
+    types = [pa.int64()] * 5 + [pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32()), ("marks", pa.list_(pa.int64()))]))]
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -125,6 +119,30 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 names=["doc_id", "text_key", "host", *names])
 
 
+def _holders(lines: DataFrame, spots: DataFrame) -> DataFrame:
+    """The lines that are among ``spots``; the holders of one line are split among tasks."""
+    parts = spots.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))))
+    return (lines.withColumn("part", F.pmod("row_key", F.lit(_SPLITS)).cast("int")).join(parts, ["spot", "part"])
+            .drop("part"))
+
+
+def _identities(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """What tells apart the texts that hold lines found in many: ``host_key, text_key, identity``.
+
+    One row stands for all exact copies of a text on a host.
+    """
+    texts = held.groupBy("host_key", "text_key").agg(F.min("row_key").alias("row_key"))
+    own = (lines.join(texts.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key", "spot"])
+           .join(held.select("row_key", "spot").distinct().withColumn("common", F.lit(True)), ["row_key", "spot"], "left")
+           .select("row_key", "host_key", "n_words", "common", (F.col("words") / F.size("marks")).alias("weight"),
+                   F.explode("marks").alias("mark")))
+    known = own.filter("common").select("host_key", "mark").distinct()
+    marks = (own.filter("common IS NULL").join(known, ["host_key", "mark"], "left_anti").groupBy("row_key")
+             .agg(F.min("mark").alias("mark"), (F.sum("weight") >= OWN_SHARE * F.first("n_words")).alias("by_itself")))
+    return (texts.join(marks, "row_key", "left")
+            .select("host_key", "text_key", F.when(F.col("by_itself"), F.col("mark")).otherwise(0).alias("identity")))
+
+
 def judge_documents(docs: DataFrame, max_share: float = 0.01, min_documents: int = 10, min_words: int = 10,
                     max_repeat_percent: int = 20, min_rest: float = 0.3, id_column: str = "doc_id",
                     text_column: str = "text", host_column: str = "source") -> DataFrame:
@@ -143,29 +161,28 @@ def judge_documents(docs: DataFrame, max_share: float = 0.01, min_documents: int
     measured = materialize(
         docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                     F.col(host_column).cast("string").alias("host"), F.col(text_column).alias("text"))
-        .mapInArrow(_measure_batches, f"doc_id {id_type}, text_key long, host string, {_MEASURES}"), "measured")
-    lines = measured.select("doc_id", "text_key", "host", F.inline("lines"))
-    hosts = (measured.select("host", "signature").distinct().groupBy("host")
+        .mapInArrow(_measure_batches, f"doc_id {id_type}, text_key long, host string, {_MEASURES}")
+        .withColumns({"row_key": F.xxhash64("host", F.lit(0), "doc_id", "text_key"), "host_key": F.xxhash64("host", F.lit(0))})
+        .drop("host"), "measured")
+    lines = (measured.select("row_key", "text_key", "host_key", "n_words", F.inline("lines"))
+             .withColumn("spot", F.xxhash64("host_key", "line")))
+    in_many = (lines.select("spot", "text_key").distinct().groupBy("spot").agg(F.count("*").alias("texts"))
+               .filter(F.col("texts") >= min_documents).select("spot"))
+    held = materialize(_holders(lines.drop("marks"), in_many), "common-lines")
+    hosts = (measured.select("host_key", "text_key").distinct().groupBy("host_key")
              .agg(F.count("*").alias("host_documents")))
-    frequent = (lines.select("host", "line", "around").distinct()
-                .groupBy("host", "line").agg(F.count("*").alias("documents"))
-                .filter(F.col("documents") >= min_documents)
-                .join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-                .filter(F.col("documents") > max_share * F.col("host_documents"))
-                .select(F.coalesce("host", F.lit("")).alias("host_name"), F.col("host").isNull().alias("no_host"),
-                        "line"))
-    removed = (lines.withColumn("host_name", F.coalesce("host", F.lit("")))
-               .withColumn("no_host", F.col("host").isNull())
-               .join(frequent, ["line", "host_name", "no_host"])
-               .select("doc_id", "text_key", "line", "words").distinct()
-               .groupBy("doc_id", "text_key")
-               .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate"))
-               .withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_key"}))
+    frequent = (held.select("host_key", "text_key", "spot").distinct()
+                .join(_identities(lines, held), ["host_key", "text_key"])
+                .select("host_key", "spot", "identity").distinct()
+                .groupBy("host_key", "spot").agg(F.count("*").alias("documents"))
+                .filter(F.col("documents") >= min_documents).join(hosts, "host_key")
+                .filter(F.col("documents") > max_share * F.col("host_documents")).select("spot"))
+    removed = (_holders(held, frequent).select("row_key", "line", "words").distinct().groupBy("row_key")
+               .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate")))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rest = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    return (measured.join(removed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_key")),
-                          "left")
+    return (measured.join(removed, "row_key", "left")
             .select("doc_id", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     rest.alias("rest_words"), "boilerplate", base_failed.alias("base_failed"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rest_words") >= min_words)
