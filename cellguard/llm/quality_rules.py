@@ -119,25 +119,25 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 names=["doc_id", "text_key", "host", *names])
 
 
-def _holders(lines: DataFrame, spots: DataFrame) -> DataFrame:
-    """The lines that are among ``spots``; the holders of one line are split among tasks."""
-    parts = spots.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))))
-    return (lines.withColumn("part", F.pmod("row_key", F.lit(_SPLITS)).cast("int")).join(parts, ["spot", "part"])
+def _among(lines: DataFrame, spots: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The lines that are among ``spots``, or those that aren't; the holders of one line are split among tasks."""
+    parts = spots.select("spot", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))).alias("part"))
+    return (lines.withColumn("part", F.pmod("row_key", F.lit(_SPLITS)).cast("int")).join(parts, ["spot", "part"], how)
             .drop("part"))
 
 
-def _identities(lines: DataFrame, held: DataFrame) -> DataFrame:
+def _identities(lines: DataFrame, held: DataFrame, in_many: DataFrame) -> DataFrame:
     """What tells apart the texts that hold lines found in many: ``host_key, text_key, identity``.
 
     One row stands for all exact copies of a text on a host.
     """
-    texts = held.groupBy("host_key", "text_key").agg(F.min("row_key").alias("row_key"))
-    own = (lines.join(texts.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key", "spot"])
-           .join(held.select("row_key", "spot").distinct().withColumn("common", F.lit(True)), ["row_key", "spot"], "left")
-           .select("row_key", "host_key", "n_words", "common", (F.col("words") / F.size("marks")).alias("weight"),
-                   F.explode("marks").alias("mark")))
-    known = own.filter("common").select("host_key", "mark").distinct()
-    marks = (own.filter("common IS NULL").join(known, ["host_key", "mark"], "left_anti").groupBy("row_key")
+    texts = materialize(held.groupBy("host_key", "text_key").agg(F.min("row_key").alias("row_key")), "texts")
+    known = materialize(held.groupBy("host_key", "spot").agg(F.min("marks").alias("marks"))
+                        .select("host_key", F.explode("marks").alias("mark")).distinct(), "known-marks")
+    rest = _among(lines.join(texts.select("row_key"), "row_key", "left_semi"), in_many, "left_anti")
+    marks = (rest.select("row_key", "host_key", "n_words", (F.col("words") / F.size("marks")).alias("weight"),
+                         F.explode("marks").alias("mark"))
+             .join(known, ["host_key", "mark"], "left_anti").groupBy("row_key")
              .agg(F.min("mark").alias("mark"), (F.sum("weight") >= OWN_SHARE * F.first("n_words")).alias("by_itself")))
     return (texts.join(marks, "row_key", "left")
             .select("host_key", "text_key", F.when(F.col("by_itself"), F.col("mark")).otherwise(0).alias("identity")))
@@ -166,18 +166,22 @@ def judge_documents(docs: DataFrame, max_share: float = 0.01, min_documents: int
         .drop("host"), "measured")
     lines = (measured.select("row_key", "text_key", "host_key", "n_words", F.inline("lines"))
              .withColumn("spot", F.xxhash64("host_key", "line")))
-    in_many = (lines.select("spot", "text_key").distinct().groupBy("spot").agg(F.count("*").alias("texts"))
-               .filter(F.col("texts") >= min_documents).select("spot"))
-    held = materialize(_holders(lines.drop("marks"), in_many), "common-lines")
+    # Few lines have many holders.  Only theirs are told apart by text, which keeps the shuffles small; stored
+    # tables have a known size, by which Spark can choose to broadcast them.
+    often = materialize(lines.groupBy("spot").count().filter(F.col("count") >= min_documents).select("spot"), "frequent-lines")
+    holders = _among(lines.select("spot", "row_key", "text_key"), often)
+    in_many = materialize(holders.groupBy("spot").agg(F.count_distinct("text_key").alias("texts"))
+                          .filter(F.col("texts") >= min_documents).select("spot"), "shared-lines")
+    held = materialize(_among(lines, in_many), "holders")
     hosts = (measured.select("host_key", "text_key").distinct().groupBy("host_key")
              .agg(F.count("*").alias("host_documents")))
     frequent = (held.select("host_key", "text_key", "spot").distinct()
-                .join(_identities(lines, held), ["host_key", "text_key"])
+                .join(_identities(lines, held, in_many), ["host_key", "text_key"])
                 .select("host_key", "spot", "identity").distinct()
                 .groupBy("host_key", "spot").agg(F.count("*").alias("documents"))
                 .filter(F.col("documents") >= min_documents).join(hosts, "host_key")
                 .filter(F.col("documents") > max_share * F.col("host_documents")).select("spot"))
-    removed = (_holders(held, frequent).select("row_key", "line", "words").distinct().groupBy("row_key")
+    removed = (_among(held, frequent).select("row_key", "line", "words").distinct().groupBy("row_key")
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate")))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
