@@ -75,6 +75,17 @@ def clean_registry(spark: SparkSession, folder: str) -> DataFrame:
     return run_clean(registry_rows(spark, folder), scratch_path(spark, "clean-registry"))
 
 
+def run_audit_trail(rows: DataFrame, out: str) -> DataFrame:
+    """Write every change that cleaning ``rows`` makes to a cell as ``trail`` under ``out``, and return it."""
+    chain = K.stored_chain(build_cells(rows, SPEC.columns, SPEC.row_id), SPEC)
+    return sinks.written(K.audit_trail(rows, chain), f"{out}/trail")
+
+
+def cleaning_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Each changed cell step by step, so that a clean value can be taken back to the raw one."""
+    return run_audit_trail(registry_rows(spark, folder), scratch_path(spark, "audit-trail"))
+
+
 def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Cells each cleaning step changed per column, counted on distinct values."""
     return K.change_log_of(registry_rows(spark, folder), SPEC)

@@ -17,6 +17,7 @@ from cellguard.operators import dependencies
 from cellguard.operators import detect as D
 from cellguard.operators import duplicates as U
 from cellguard.operators import profile as P
+from cellguard.operators import spellings
 from cellguard.plans.snapshots import newest_per_code
 from cellguard.session import scratch_path
 from cellguard.sources import sinks
@@ -290,6 +291,12 @@ def profile_registry(spark: SparkSession, folder: str) -> DataFrame:
     return run_profile(spark, folder, scratch_path(spark, "profile_registry"))
 
 
+def accent_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of names and addresses that occur with different accents, with the likely correct spelling."""
+    columns = ("town", "name", "address", "supervisor", "director")
+    return spellings.accent_spellings(C.cells(registry_rows(spark, folder), columns, SPEC.row_id))
+
+
 def run_explore(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Overview, column summary and one frequency table per column, under ``out``.
 
