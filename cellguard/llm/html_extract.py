@@ -200,7 +200,7 @@ def min_cut(evidence: list[float], ties: dict[tuple[int, int], float]) -> list[b
 
 
 def main_text(page: str | None, weights: dict[str, float], hint_weight: float = 6.0, name_weight: float = 1.0,
-              tie: float = 2.0) -> str:
+              tie: float = 1.5) -> str:
     """The blocks labelled as content, one per line; ``weights`` come from :func:`train_shapes`.
 
     A name that speaks of boilerplate has the lower ``name_weight``, so that shape and neighbours can outvote it.
