@@ -97,6 +97,27 @@ def test_hot_block_split_gives_the_same_pairs(spark):
     assert whole == split and whole
 
 
+def test_pairs_of_long_and_foreign_names_equal_brute_force_in_any_split(spark):
+    base = ["LICEO " + "SANTA ROSA DE LIMA " * n + tail for n in (1, 3, 4, 7) for tail in ("NORTE", "NORTES", "NOTRE", "SUR 12", "SUR 13")]
+    names = [*base, "COLEGIO ŁÓDŹ ŁASKA ŁOMŻA 1", "COLEGIO ŁÓDŹ ŁASKA LOMŻA 1", "COLEGIO AÓDŹ ŁASKA ŁOMŻA 1", "УЧИЛИЩЕ НОМЕР ОДИН",
+             "УЧИЛИЩЕ НОМЕР ОДИНН", "º", "1"]
+    rows = [{"row_id": i, "province": "P", "town": "T", "name": n} for i, n in enumerate(names, 1)]
+    keyed = U.keyed_rows(U.record_rows(registry(spark, rows), REGISTRY.block, REGISTRY.name), REGISTRY.block, REGISTRY.name)
+    keys = U.block_keys(keyed, REGISTRY.block)
+    expected = brute_pairs(rows)
+    assert len(expected) > 20
+    for part in (1, 4, 65536):
+        pairs = U.key_pairs(keys, REGISTRY.block, bucket_keys=part)
+        got = U.record_pairs(keyed, pairs, REGISTRY.block, REGISTRY.name).collect()
+        assert sorted((r["row_id_a"], r["row_id_b"], r["score"]) for r in got) == sorted((*k, v) for k, v in expected.items())
+
+
+def test_keys_of_a_large_block_are_sent_once(spark):
+    keys = spark.range(10_000).selectExpr("'P' AS province", "'T' AS town", "cast(id AS string) AS key", "1L AS n", "20 + id % 30 AS len")
+    meetings = U._meetings(keys, REGISTRY.block, 5, U.DEFAULT_BUCKET_KEYS).collect()
+    assert [len(r["meets"]) for r in meetings] == [1] * 30
+
+
 def test_typo_pairs_are_distinct_across_blocks(spark):
     df = registry(spark, sample_rows())
     pairs = U.typo_key_pairs(df, REGISTRY.block, REGISTRY.name)
