@@ -2,7 +2,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from cellguard.functions.similarity import lcs_length
+from cellguard.functions.similarity import lcs_length, lcs_udf
 from cellguard.operators import duplicates as U
 from cellguard.spec import REGISTRY
 from helpers import registry
@@ -112,6 +112,12 @@ def test_pairs_of_long_and_foreign_names_equal_brute_force_in_any_split(spark):
         assert sorted((r["row_id_a"], r["row_id_b"], r["score"]) for r in got) == sorted((*k, v) for k, v in expected.items())
 
 
+def test_names_match_after_the_lcs_of_columns_was_used(spark):
+    assert spark.createDataFrame([("ABC", "AXC")], "a string, b string").select(lcs_udf("a", "b")).collect()[0][0] == 2
+    df = registry(spark, [{"province": "P", "town": "T", "name": n} for n in ("ESCUELA LOS PINOS", "ESCUELA LOS PINOSS")])
+    assert U.typo_key_pairs(df, REGISTRY.block, REGISTRY.name).count() == 1
+
+
 def test_keys_of_a_large_block_are_sent_once(spark):
     keys = spark.range(10_000).selectExpr("'P' AS province", "'T' AS town", "cast(id AS string) AS key", "1L AS n", "20 + id % 30 AS len")
     meetings = U._meetings(keys, REGISTRY.block, 5, U.DEFAULT_BUCKET_KEYS).collect()
