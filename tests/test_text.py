@@ -62,3 +62,8 @@ def test_folding_equals_nfd_for_all_of_unicode(spark):
     got = column(spark, texts).orderBy("row_id").select(T.fold_accents("v")).collect()
     for text, (folded,) in zip(texts, got):
         assert folded == "".join(c for x in text for c in unicodedata.normalize("NFD", x) if unicodedata.category(c) != "Mn")
+
+
+def test_ordinary_letters_are_not_compared_with_each_special_one(spark):
+    plan = column(spark, ["PEÑA"]).select(T.fold_accents("v"))._jdf.queryExecution().analyzed().toString()
+    assert "[[\u09cb-\U0001d1c0]&&[" in plan
