@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellguard.operators import clean as K
 from cellguard.operators.cells import cells as build_cells
+from cellguard.operators.cells import unpivot_cells
 from cellguard.session import materialize, scratch_path
 from cellguard.sources import sinks
 from cellguard.sources.tables import read_table, registry_rows
@@ -122,6 +123,15 @@ def _changed(c: str, rule: str, name: str):
     return ~F.col(c).eqNullSafe(F.col(name))
 
 
+def _planned_columns() -> dict[str, list[str]]:
+    """The columns of each planned per-cell rule."""
+    columns: dict[str, list[str]] = {}
+    for c, rule in K.plan(SPEC):
+        if rule != "unify_variants":
+            columns.setdefault(rule, []).append(c)
+    return columns
+
+
 def dry_run_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Changed cells per planned (column, rule), each rule alone on the raw column.
 
@@ -132,8 +142,8 @@ def dry_run_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
     cl = build_cells(rows, SPEC.columns, SPEC.row_id)
     value = F.col("value")
     sums = []
-    for rule in sorted({r for _, r in K.plan(SPEC)} - {"unify_variants"}):
-        changed = _rule_changed(rule, value, K.single_rule(rule, value, SPEC))
+    for rule, columns in _planned_columns().items():
+        changed = F.col("column").isin(columns) & _rule_changed(rule, value, K.single_rule(rule, value, SPEC))
         sums.append(F.sum(F.when(changed, F.col("n")).otherwise(0)).alias(rule))
     per_column = cl.groupBy("column").agg(*sums)
     rules = [c for c in per_column.columns if c != "column"]
@@ -175,21 +185,32 @@ def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
 def evidence_rows(rows: DataFrame, per_rule: int = 5) -> DataFrame:
     """The ``per_rule`` changed cells with the lowest row ids per (column, rule).
 
-    The row-number filter becomes a partial window group limit before the
-    shuffle, so each task sends at most ``per_rule`` rows per (column, rule),
-    however many cells a rule changes.
+    Rules are evaluated once per distinct value.  The cells wanted hold the ``per_rule`` changed
+    values that occur first, so only these are looked up in the rows.  Row-number filters become
+    partial window group limits before the shuffle, so each task sends at most ``per_rule`` rows
+    per (column, rule), however many cells a rule changes.
     """
-    frame, entries = _single_rule_frame(rows)
-    mapping = K.variant_map(rows, SPEC.categories, SPEC.row_id)
-    frame, names = K.apply_variant_map(frame, mapping, SPEC.categories, row_id=SPEC.row_id)
-    entries += [(c, "unify_variants", names[c]) for c in SPEC.categories]
-    items = [F.when(_changed(c, r, n), F.struct(F.lit(c).alias("column"), F.lit(r).alias("rule"),
-                                                F.col(c).alias("before"), F.col(n).alias("after")))
-             for c, r, n in entries]
-    long = frame.select(SPEC.row_id, F.explode(F.array_compact(F.array(*items))).alias("e"))
-    long = long.select("e.column", "e.rule", SPEC.row_id, "e.before", "e.after")
-    w = Window.partitionBy("column", "rule").orderBy(SPEC.row_id)
-    return long.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= per_rule).drop("_rn")
+    cells = unpivot_cells(rows, SPEC.columns, SPEC.row_id)
+    unnumbered = F.max(F.col(SPEC.row_id).isNull()).alias("unnumbered")  # a null id comes first
+    values = materialize(cells.groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("n"), unnumbered, F.min(SPEC.row_id).alias("first_row")), "values")
+
+    def first(df: DataFrame, *order) -> DataFrame:
+        w = Window.partitionBy("column", "rule").orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= per_rule).drop("_rn")
+
+    value = F.col("value")
+    tried = [F.when(F.col("column").isin(columns),
+                    F.struct(F.lit(rule).alias("rule"), K.single_rule(rule, value, SPEC).alias("after")))
+             for rule, columns in _planned_columns().items()]
+    differs = F.when(F.col("rule") == "derive_phone_2", F.col("after") != "").otherwise(~value.eqNullSafe(F.col("after")))
+    changed = values.select("*", F.inline(F.array(*tried))).filter(F.col("rule").isNotNull() & differs)
+    variants = (K.variant_map_from_cells(values.filter(F.col("column").isin(list(SPEC.categories))))
+                .select("column", F.col("variant").alias("value"), F.lit("unify_variants").alias("rule"), F.col("dominant").alias("after")))
+    changed = changed.unionByName(values.join(variants, ["column", "value"]))
+    earliest = materialize(first(changed, F.desc("unnumbered"), "first_row").select("column", "value", "rule", "after"), "first-values")
+    return (first(cells.join(F.broadcast(earliest), ["column", "value"]), SPEC.row_id)
+            .select("column", "rule", SPEC.row_id, F.col("value").alias("before"), "after"))
 
 
 def change_evidence(spark: SparkSession, folder: str) -> DataFrame:

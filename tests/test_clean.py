@@ -182,3 +182,22 @@ def test_variant_map_follows_the_chosen_steps(spark):
     assert set(clean.values()) == {"VILLA SOL"}
     learned = {(r["variant"], r["rows"]) for r in K.learned_variant_map(df, REGISTRY, steps).collect()}
     assert learned == {("Villa Sol", 1), ("villa sol", 1)}
+
+
+def test_evidence_on_distinct_values_equals_row_by_row(spark):
+    from cellguard.plans import cleaning as plans
+    names = ["escuela  uno.", "ESCUELA DOS", " escuela tres", "escuela  uno.", None, "N/A", "escuela cuatro", "escuela  uno.", "Ésta"]
+    rows = [{"name": names[i % 9], "town": ["Villa Sol", "VILLA SOL", "VILLA SOL"][i % 3], "phone": ["1234-5678", "1111-2222 / 3333"][i % 2]}
+            for i in range(30)]
+    df = registry(spark, rows)
+    evidence = plans.evidence_rows(df)
+    assert "regexp_replace" not in evidence._jdf.queryExecution().optimizedPlan().toString()  # no rule runs once per row
+    got = {}
+    for r in sorted(evidence.collect(), key=lambda r: r["row_id"]):
+        got.setdefault((r["column"], r["rule"]), []).append((r["row_id"], r["before"], r["after"]))
+    frame, entries = plans._single_rule_frame(df)
+    for c, rule, n in entries:
+        want = frame.filter(plans._changed(c, rule, n)).orderBy("row_id").limit(5).select("row_id", c, n).collect()
+        assert got.pop((c, rule), []) == [tuple(r) for r in want], (c, rule)
+    assert got == {("town", "unify_variants"): [(r["row_id"], "Villa Sol", "VILLA SOL") for r in
+                                                df.filter("town = 'Villa Sol'").orderBy("row_id").limit(5).collect()]}
